@@ -131,7 +131,9 @@ def t_ppf(p: float, df: Column) -> Column:
     import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
-    @pandas_udf("double")
+    from pyspark.sql import types as T
+
+    @pandas_udf(T.DoubleType())
     def _ppf(dfs: pd.Series) -> pd.Series:
         cache: dict = {}
         return dfs.map(lambda v: cache.setdefault(v, t_ppf_py(p, float(v))) if pd.notna(v) else None)
