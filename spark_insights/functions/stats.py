@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rational-approximation coefficients for the inverse normal CDF
 # (P. J. Acklam's algorithm, relative error below 1.2e-9).
@@ -128,12 +130,7 @@ def t_ppf_py(p: float, df: float) -> float:
 
 def t_ppf(p: float, df: Column) -> Column:
     """Student t quantile per row as an Arrow-batched pandas UDF (used on aggregated rows)."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    from pyspark.sql import types as T
-
-    @pandas_udf(T.DoubleType())
+    @F.pandas_udf(T.DoubleType())
     def _ppf(dfs: pd.Series) -> pd.Series:
         cache: dict = {}
         return dfs.map(lambda v: cache.setdefault(v, t_ppf_py(p, float(v))) if pd.notna(v) else None)
