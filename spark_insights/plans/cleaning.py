@@ -80,6 +80,25 @@ LEFT JOIN mv ON mv.brand IS NOT DISTINCT FROM a.brand AND mv.r = 1
 LEFT JOIN mf ON mf.brand IS NOT DISTINCT FROM a.brand AND mf.r = 1"""
 
 
+def autos_checks() -> dict:
+    """Row bounds of the adverts, applied in order (``_max_year`` comes from the raw table)."""
+    return {
+        "price": F.col("price").between(*PRICE_RANGE),
+        "registration_year": F.col("registration_year").between(F.lit(FIRST_YEAR), F.col("_max_year")),
+        "power": F.col("power").between(*POWER_RANGE),
+    }
+
+
+def clean_autos(raw: DataFrame) -> DataFrame:
+    """Distinct adverts within the price, year and power bounds, categories filled."""
+    bound = F.broadcast(raw.agg((F.year(F.max("date_crawled")) + 1).alias("_max_year")))
+    kept = cl.dedupe(raw).drop(*AUTO_DROPPED).crossJoin(bound)
+    for cond in autos_checks().values():
+        kept = kept.where(cond)
+    filled = cl.fill_group_mode(kept.drop("_max_year"), ["vehicle_type", "fuel_type"], "brand")
+    return filled.fillna("unknown", subset=["gearbox", "model", "repaired"]).select(*AUTO_COLUMNS)
+
+
 def autos_cleaning_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole adverts cleaning job: repeats, price/year/power bounds, category fills.
 
@@ -88,26 +107,15 @@ def autos_cleaning_job(spark: SparkSession, base_dir: str, output_dir: str | Non
     """
     out = job_dir(spark, "autos_cleaning_job", output_dir)
     raw = _autos(spark, base_dir)
-    distinct = cl.dedupe(raw).drop(*AUTO_DROPPED)
     bound = F.broadcast(raw.agg((F.year(F.max("date_crawled")) + 1).alias("_max_year")))
-    staged = distinct.crossJoin(bound)
-    checks = {
-        "price": F.col("price").between(*PRICE_RANGE),
-        "registration_year": F.col("registration_year").between(F.lit(FIRST_YEAR), F.col("_max_year")),
-        "power": F.col("power").between(*POWER_RANGE),
-    }
+    staged = cl.dedupe(raw).drop(*AUTO_DROPPED).crossJoin(bound)
     raw_report = raw.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(-1).alias("step_no"), F.lit("raw").alias("step"), "rows", F.lit(1.0).alias("share"))
-    dist_report = cl.step_counts(staged, {"distinct": F.lit(True), **checks}).crossJoin(
+    dist_report = cl.step_counts(staged, {"distinct": F.lit(True), **autos_checks()}).crossJoin(
         raw.agg(F.count(F.lit(1)).alias("_raw"))).select(
         "step_no", "step", "rows", (F.col("rows") / F.col("_raw")).alias("share"))
     write_table(raw_report.unionByName(dist_report).coalesce(1), f"{out}/retention_report")
-    kept = staged
-    for cond in checks.values():
-        kept = kept.where(cond)
-    filled = cl.fill_group_mode(kept.drop("_max_year"), ["vehicle_type", "fuel_type"], "brand")
-    clean = filled.fillna("unknown", subset=["gearbox", "model", "repaired"]).select(*AUTO_COLUMNS)
-    write_table(clean, f"{out}/clean")
+    write_table(clean_autos(raw), f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 
