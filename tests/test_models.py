@@ -101,3 +101,20 @@ def test_roc_auc_example(spark):
     df = spark.createDataFrame([(0.9, 1), (0.7, 0), (0.6, 1), (0.2, 0)], "s double, y int")
     r = md.roc_auc(df, "s", F.col("y") == 1).first()
     assert (r.positives, r.negatives, r.auc) == (2, 2, 0.75)
+
+
+def test_knn_matches_brute_force(spark, base):
+    split = models.split_store(spark, base).toPandas()
+    train, test = split[~split["is_test"]], split[split["is_test"]].drop_duplicates("id")
+    cols = models.STORE_NUMERIC
+    mean, sd = train[cols].mean(), train[cols].std(ddof=0)
+    z = lambda d: ((d[cols] - mean) / sd.replace(0, np.nan)).fillna(0.0).to_numpy(dtype=float)
+    xt, xq = z(train), z(test)
+    want = {}
+    for qid, row in zip(test["id"], xq):
+        d = np.sqrt(((xt - row) ** 2).sum(axis=1))
+        order = sorted(range(len(d)), key=lambda i: (d[i], train["id"].iloc[i]))[:5]
+        votes = pd.Series(train["activity"].iloc[order]).value_counts()
+        want[qid] = sorted(votes[votes == votes.max()].index)[0]
+    got = dict(models.knn_classify(spark, base).toPandas().values)
+    assert got == want
