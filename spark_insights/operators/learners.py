@@ -57,14 +57,20 @@ def max_categories(df: DataFrame, cats) -> int:
     return max(32, max(row[c] for c in cats) + 2)
 
 
-def regressor(family: str, label: str, n_train: int, max_bins: int, seed: int = 42, **params):
-    """A regressor of one family. ``ridge`` uses penalty alpha on the summed squared error."""
+def regressor(family: str, label: str, n_train: int, max_bins: int, seed: int = 42, y_std: float = 1.0, **params):
+    """A regressor of one family.
+
+    ``ridge`` minimises the summed squared error plus alpha |w|^2. Spark
+    scales the label by its deviation before applying ``regParam`` and
+    averages the loss over rows, hence ``regParam = alpha * y_std / n``
+    (with ``standardization=False``; features are scaled in the pipeline).
+    """
     common = {"featuresCol": "features", "labelCol": label, "predictionCol": "prediction"}
     if family == "linear":
         return LinearRegression(regParam=0.0, **common)
     if family == "ridge":
         alpha = params.get("alpha", 1.0)
-        return LinearRegression(regParam=alpha / max(n_train, 1), elasticNetParam=0.0, standardization=False,
+        return LinearRegression(regParam=alpha * y_std / max(n_train, 1), elasticNetParam=0.0, standardization=False,
                                 **common)
     if family == "tree":
         return DecisionTreeRegressor(maxDepth=params.get("depth", 12), maxBins=max_bins, seed=seed, **common)

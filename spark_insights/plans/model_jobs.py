@@ -69,9 +69,15 @@ def _summary(spark, rows) -> DataFrame:
                                        "test_rmse double, fit_seconds double, predict_seconds double")
 
 
+def _label_std(train: DataFrame) -> float:
+    return train.agg(F.stddev_pop(CAR_LABEL)).first()[0] or 1.0
+
+
 def _fit_regressor(spark, base_dir, family, grid=None, folds: int = 3, **params) -> DataFrame:
     train, test = car_split(spark, base_dir)
     n_train, n_test = train.count(), test.count()
+    if family == "ridge":
+        params = {**params, "y_std": _label_std(train)}
     bins = ln.max_categories(train, CAR_CATS)
     pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, **params)
     chosen = dict(params)
@@ -129,7 +135,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     n_train, n_test = train.count(), test.count()
     bins = ln.max_categories(train, CAR_CATS)
     rows = []
-    for family, params in {**CAR_FAMILIES, "ridge": {"alpha": 1.0}}.items():
+    for family, params in {**CAR_FAMILIES, "ridge": {"alpha": 1.0, "y_std": _label_std(train)}}.items():
         pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, **params)
         model, fit_s = ln.timed_fit(pipe, train)
         pred, pred_s = ln.timed_predict(model, test, CAR_LABEL)
@@ -158,14 +164,17 @@ def search_models(spark: SparkSession, base_dir: str, folds: int = 3) -> DataFra
     bins = ln.max_categories(train, CAR_CATS)
     data = ln.kfold(train, folds, SEED, "row_id").persist(StorageLevel.MEMORY_AND_DISK)
     scored = []
+    y_std = _label_std(train)
     for family, scale, params in SEARCH_GRID:
-        pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale, **params)
+        extra = {"y_std": y_std} if family == "ridge" else {}
+        pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale,
+                                      **params, **extra)
         errs = ln.cv_score(pipe, data, folds, lambda p: ln.rmse(p, CAR_LABEL))
         scored.append((family, scale, params, sum(errs) / len(errs)))
     best = min(range(len(scored)), key=lambda i: (scored[i][3], i))
     fam, scale, params, _ = scored[best]
-    model = ln.regression_pipeline(fam, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale,
-                                   **params).fit(train)
+    model = ln.regression_pipeline(fam, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale, **params,
+                                   **({"y_std": y_std} if fam == "ridge" else {})).fit(train)
     test_rmse = ln.rmse(model.transform(test), CAR_LABEL)
     data.unpersist()
     rows = [(f, "standard" if s else "none", json.dumps(p, sort_keys=True), cv, test_rmse if i == best else None,
