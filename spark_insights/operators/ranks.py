@@ -6,6 +6,11 @@ approximate-quantile sketch; per-bucket totals give broadcast offsets, and
 only the rows inside each bucket are sorted, in parallel. Equal values always
 share a bucket, so ties are handled exactly. Results are exact: the sketch
 only decides how work is split.
+
+The helpers read their reduced input (distinct values with counts) several
+times: once for the sketch, once for bucket totals, once for the rows. That
+reduced table is checkpointed once to the shared checkpoint folder, so the
+source (often a wide scan or a parsed log) is read a single time.
 """
 
 from __future__ import annotations
@@ -17,6 +22,19 @@ DEFAULT_BUCKETS = 256
 _G = "_grp_all"
 
 
+def materialize(df: DataFrame, name: str = "ranks") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Later plans that read the result several times start from the written
+    files instead of recomputing the lineage, and the files survive the loss
+    of the executors that wrote them.
+    """
+    from ..session import run_scratch
+    path = run_scratch(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _keys(by) -> list[str]:
     return list(by or [])
 
@@ -88,7 +106,7 @@ def value_counts_with_position(df: DataFrame, value: str, by=(), weight: str | N
     """Distinct non-null values per group with ``_c`` (count or weight) and ``_c_before``."""
     by = _keys(by)
     w = F.sum(weight) if weight else F.count(F.lit(1))
-    vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(w.alias("_c"))
+    vc = materialize(df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(w.alias("_c")))
     return prefix_sums(vc, by, value, ["_c"], buckets=buckets)
 
 
