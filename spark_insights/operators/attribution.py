@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import week_start
@@ -87,6 +87,39 @@ def weekly_revenue(users: DataFrame, tx: DataFrame) -> DataFrame:
                        (F.col("revenue").cast("double") / F.col("cohort_size")).alias("revenue_per_user")))
 
 
+def cohort_ltv_curve(users: DataFrame, tx: DataFrame) -> DataFrame:
+    """Cumulative revenue of install-week cohorts by week of life, on a dense week grid.
+
+    A payment's week of life counts whole weeks from the payer's own install
+    date; payments dated before install are left out. Each cohort gets weeks
+    0 .. the last week its first day can have reached by the latest payment
+    date, so the curve runs flat through weeks without payments. Payments
+    reduce to one row per (cohort, week of life) before the grid join, and
+    the running sum is a window over at most one row per week of a cohort.
+    """
+    users = users.where(F.col("user_start_date").isNotNull())
+    u, sizes = weekly_cohorts(users)
+    starts = users.select("user_id", "user_start_date").join(u, "user_id")
+    t = dedupe_transactions(tx)
+    life = F.floor(F.datediff("event_date", "user_start_date") / 7).cast("int")
+    weekly = (t.select("user_id", "event_date", "revenue").join(starts, "user_id")
+               .withColumn("life_week", life).where(F.col("life_week") >= 0)
+               .groupBy("cohort_week", "life_week")
+               .agg(F.count_distinct("user_id").alias("payers"), F.sum("revenue").alias("_rev")))
+    horizon = t.agg(F.max("event_date").alias("_end"))
+    last_week = F.floor(F.datediff("_end", "cohort_week") / 7).cast("int")
+    grid = (sizes.crossJoin(F.broadcast(horizon)).where(F.col("cohort_week") <= F.col("_end"))
+                 .select("cohort_week", "cohort_size", F.explode(F.sequence(F.lit(0), last_week)).alias("life_week")))
+    w = Window.partitionBy("cohort_week").orderBy("life_week").rowsBetween(Window.unboundedPreceding, 0)
+    rev = F.coalesce(F.col("_rev"), F.lit(0))
+    cum = F.sum(rev).over(w).cast("decimal(18,2)")
+    return (grid.join(weekly, ["cohort_week", "life_week"], "left")
+                .select("cohort_week", "life_week", "cohort_size",
+                        F.coalesce(F.col("payers"), F.lit(0)).alias("payers"),
+                        rev.cast("decimal(18,2)").alias("revenue"), cum.alias("cum_revenue"),
+                        (cum.cast("double") / F.col("cohort_size")).alias("ltv")))
+
+
 def daily_kpis(tx: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per transaction date: revenue, payers, DAU, ARPDAU and ARPPU."""
     t = dedupe_transactions(tx)

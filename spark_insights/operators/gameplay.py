@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import elapsed_seconds
+from ..functions.dates import elapsed_seconds, week_start
 from ..functions.json import int_or_null, number_or_zero, parse_event_log
 from .ranks import exact_percentiles, percentile_columns
 
@@ -128,6 +128,33 @@ def first_try_wins(attempts: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("players"), F.avg("_w").alias("mean_first_try_wins")))
 
 
+def level_funnel(attempts: DataFrame) -> DataFrame:
+    """Share of each install-week cohort's players whose best won level is at least each level.
+
+    ``attempts`` carries ``user_id``, ``install_date``, ``event_name`` and
+    ``level_number``. Players are users with any attempt, in the week of their
+    earliest install date; a player reaches level L when their highest won
+    level is L or more. Users reduce to one row, then to a count per (cohort,
+    best level); the count from the top level down is a window over at most
+    one row per level of a cohort, whatever the number of players.
+    """
+    per_user = (attempts.groupBy("user_id")
+                        .agg(week_start(F.min("install_date")).alias("cohort_week"),
+                             F.max(F.when(F.col("event_name") == WIN, F.col("level_number"))).alias("best"))
+                        .where(F.col("cohort_week").isNotNull()))
+    hist = per_user.groupBy("cohort_week", "best").agg(F.count(F.lit(1)).alias("_n"))
+    players = hist.groupBy("cohort_week").agg(F.sum("_n").alias("players"))
+    top = hist.agg(F.max("best").alias("_top"))
+    grid = (players.crossJoin(F.broadcast(top)).where(F.col("_top") >= 1)
+                   .select("cohort_week", "players", F.explode(F.sequence(F.lit(1), F.col("_top"))).alias("level_number")))
+    at = hist.where(F.col("best") >= 1).withColumnRenamed("best", "level_number")
+    w = Window.partitionBy("cohort_week").orderBy(F.desc("level_number")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w)
+    return (grid.join(at, ["cohort_week", "level_number"], "left")
+                .select("cohort_week", "level_number", "players", reached.alias("reached"))
+                .withColumn("reached_share", F.col("reached") / F.col("players")))
+
+
 def content_progress(attempts: DataFrame, total_levels: int = 1000) -> DataFrame:
     per = (attempts.groupBy("user_id")
                    .agg(F.coalesce(F.max(F.when(F.col("event_name") == WIN, F.col("level_number"))), F.lit(0))

@@ -230,6 +230,31 @@ SELECT a.cohort_week, a.week, s.cohort_size, a.payers, CAST(a.revenue AS DECIMAL
 FROM a JOIN s USING (cohort_week)"""
 
 
+def install_cohort_ltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative revenue per user of install-week cohorts by week of life."""
+    return attr.cohort_ltv_curve(_t(spark, base_dir, "user_info"), _t(spark, base_dir, "transactions"))
+
+
+INSTALL_COHORT_LTV_SQL = "WITH " + _TX + """,
+u AS (SELECT user_id, user_start_date, CAST(date_trunc('week', user_start_date) AS DATE) AS cohort_week
+      FROM user_info WHERE user_start_date IS NOT NULL),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM u GROUP BY ALL),
+p AS (SELECT u.cohort_week, CAST(floor(date_diff('day', u.user_start_date, t.event_date) / 7) AS INT) AS life_week,
+        t.user_id, t.revenue FROM tx t JOIN u USING (user_id)),
+e AS (SELECT max(event_date) AS end_date FROM tx),
+g AS (SELECT s.cohort_week, s.cohort_size,
+        CAST(unnest(range(0, CAST(floor(date_diff('day', s.cohort_week, e.end_date) / 7) AS INT) + 1)) AS INT) AS life_week
+      FROM s, e WHERE s.cohort_week <= e.end_date)
+SELECT g.cohort_week, g.life_week, g.cohort_size, count(DISTINCT p.user_id) AS payers,
+  CAST(coalesce(sum(p.revenue), 0) AS DECIMAL(18,2)) AS revenue,
+  CAST((SELECT coalesce(sum(q.revenue), 0) FROM p q WHERE q.cohort_week = g.cohort_week
+          AND q.life_week BETWEEN 0 AND g.life_week) AS DECIMAL(18,2)) AS cum_revenue,
+  CAST((SELECT coalesce(sum(q.revenue), 0) FROM p q WHERE q.cohort_week = g.cohort_week
+          AND q.life_week BETWEEN 0 AND g.life_week) AS DOUBLE) / g.cohort_size AS ltv
+FROM g LEFT JOIN p ON p.cohort_week = g.cohort_week AND p.life_week = g.life_week
+GROUP BY g.cohort_week, g.life_week, g.cohort_size"""
+
+
 def game_revenue_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole revenue-metrics job: writes every metric table and returns the daily KPI table."""
     out = job_dir(spark, "game_revenue_report", output_dir)

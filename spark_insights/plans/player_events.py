@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import int_or_null
 from ..operators import gameplay as gp
 from ..session import job_dir
 from ..sources.sinks import write_and_read, write_table
@@ -73,6 +74,13 @@ def overall_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
     return gp.overall_difficulty(_attempts(spark, base_dir))
 
 
+def level_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of players of each install-week cohort whose best won level reaches each level."""
+    att = _parsed(spark, base_dir).where(F.col("valid") & F.col("event_name").isin(gp.WIN, gp.LOSS))
+    return gp.level_funnel(att.select("user_id", "install_date", "event_name",
+                                      int_or_null(F.col("ep.level_number")).alias("level_number")))
+
+
 def approx_daily_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct players per day (HyperLogLog++, 1% target error) and exact event counts."""
     ev = read_table(spark, base_dir, "all_events").where(F.col("event_time").isNotNull())
@@ -166,6 +174,17 @@ pl AS (SELECT level_number, level_hardness, avg(attempt) AS a,
          avg(attempt) FILTER (WHERE NOT (currency_spent_clues > 0 OR currency_spent_lives > 0)) AS nb
        FROM att WHERE event_name = 'level_completed' GROUP BY ALL)
 SELECT level_hardness, count(*) AS levels, avg(a) AS mean_attempt_all, avg(nb) AS mean_attempt_no_bonus FROM pl GROUP BY ALL"""
+LEVEL_FUNNEL_SQL = "WITH " + _VALID + """,
+a AS (SELECT user_id, install, event_name, TRY_CAST(event_properties->>'$.level_number' AS INT) AS level_number
+      FROM v WHERE event_name IN ('level_completed', 'level_failed')),
+pu AS (SELECT user_id, CAST(date_trunc('week', min(install)) AS DATE) AS cohort_week,
+         max(level_number) FILTER (WHERE event_name = 'level_completed') AS best FROM a GROUP BY user_id),
+pl AS (SELECT cohort_week, count(*) AS players FROM pu GROUP BY ALL),
+t AS (SELECT max(best) AS top FROM pu),
+g AS (SELECT pl.cohort_week, pl.players, CAST(unnest(range(1, t.top + 1)) AS INT) AS level_number FROM pl, t WHERE t.top >= 1)
+SELECT g.cohort_week, g.level_number, g.players, count(pu.user_id) AS reached, count(pu.user_id) / g.players AS reached_share
+FROM g LEFT JOIN pu ON pu.cohort_week = g.cohort_week AND pu.best >= g.level_number
+GROUP BY g.cohort_week, g.level_number, g.players"""
 OVERALL_DIFFICULTY_SQL = "WITH " + _ATT + """
 SELECT count(*) AS wins, avg(attempt) AS mean_attempt_all,
   count(*) FILTER (WHERE NOT (currency_spent_clues > 0 OR currency_spent_lives > 0)) AS wins_no_bonus,
