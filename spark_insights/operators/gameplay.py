@@ -67,21 +67,21 @@ def classify_rows(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome)
 
 
-def consecutive_gaps(df: DataFrame, key: str, ts: str) -> DataFrame:
+def consecutive_gaps(df: DataFrame, key: str, ts: str, slice_unit: str = "hour") -> DataFrame:
     """Positive gaps in seconds between a key's consecutive distinct event times.
 
     A per-key window would put a heavy key (a load-test account) in one task.
-    Here the window runs per (key, day); the first event of each day takes
-    its predecessor from a small per-(key, day) summary, whose window is
-    bounded by the number of days, not of events.
+    Here the window runs per (key, time slice); the first event of each slice
+    takes its predecessor from a small per-(key, slice) summary, whose window
+    is bounded by the number of slices in the time span, not of events.
     """
-    d = df.select(key, ts).distinct().withColumn("_day", F.to_date(ts))
-    w = Window.partitionBy(key, "_day").orderBy(ts)
+    d = df.select(key, ts).distinct().withColumn("_slice", F.date_trunc(slice_unit, ts))
+    w = Window.partitionBy(key, "_slice").orderBy(ts)
     local = d.withColumn("_prev", F.lag(ts).over(w))
-    days = d.groupBy(key, "_day").agg(F.max(ts).alias("_last"))
-    wd = Window.partitionBy(key).orderBy("_day")
-    carry = days.select(key, "_day", F.lag("_last").over(wd).alias("_carry"))
-    firsts = local.where(F.col("_prev").isNull()).join(carry, [key, "_day"]) \
+    slices = d.groupBy(key, "_slice").agg(F.max(ts).alias("_last"))
+    ws = Window.partitionBy(key).orderBy("_slice")
+    carry = slices.select(key, "_slice", F.lag("_last").over(ws).alias("_carry"))
+    firsts = local.where(F.col("_prev").isNull()).join(carry, [key, "_slice"]) \
                   .select(key, ts, F.col("_carry").alias("_prev"))
     rest = local.where(F.col("_prev").isNotNull()).select(key, ts, "_prev")
     gaps = firsts.unionByName(rest).where(F.col("_prev").isNotNull())
