@@ -9,13 +9,13 @@ from ..functions.json import int_or_null
 from ..operators import gameplay as gp
 from ..session import job_dir
 from ..sources.sinks import write_and_read, write_table
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread_scan
 
 CHEATER_QUANTILE = 0.005
 
 
 def _parsed(spark, base_dir):
-    return gp.parse_event_log(read_table(spark, base_dir, "all_events"))
+    return gp.parse_event_log(spread_scan(read_table(spark, base_dir, "all_events")))
 
 
 def _attempts(spark, base_dir):
