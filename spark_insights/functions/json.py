@@ -41,5 +41,6 @@ def parse_event_log(events: DataFrame) -> DataFrame:
         "install_date": F.try_to_date(F.col("up.first_install_date")),
         "last_channel_touch": F.try_element_at(F.col("up.channels_touch"), F.lit(-1)),
     })
-    valid = F.col("parsed") & F.col("install_date").isNotNull() & (F.to_date("event_time") >= F.col("install_date"))
+    # A missing install date makes the comparison null, which coalesces to False.
+    valid = F.col("parsed") & (F.to_date("event_time") >= F.col("install_date"))
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import elapsed_seconds, week_start
 from ..functions.json import int_or_null, number_or_zero, parse_event_log
-from .ranks import exact_percentiles, percentile_columns
+from .ranks import exact_percentiles, materialize, percentile_columns
 
 SESSION = "session_start"
 PAYMENT = "transaction"
@@ -156,15 +156,25 @@ def level_funnel(attempts: DataFrame) -> DataFrame:
 
 
 def content_progress(attempts: DataFrame, total_levels: int = 1000) -> DataFrame:
-    per = (attempts.groupBy("user_id")
-                   .agg(F.coalesce(F.max(F.when(F.col("event_name") == WIN, F.col("level_number"))), F.lit(0))
-                        .alias("completed"))
-                   .withColumn("fraction", F.col("completed") / float(total_levels)))
+    """Best won level per player as a share of the catalogue: mean, quartiles, p95, finished share, time span.
+
+    Attempts reduce once to one row per player (best won level, first and
+    last attempt time), written to the shared checkpoint folder; every
+    statistic, the percentiles included, reads that per-player table, so the
+    event log is parsed a single time.
+    """
+    per = materialize(
+        attempts.groupBy("user_id")
+                .agg(F.coalesce(F.max(F.when(F.col("event_name") == WIN, F.col("level_number"))), F.lit(0))
+                     .alias("completed"),
+                     F.min("event_time").alias("_first"), F.max("event_time").alias("_last")),
+        "content_progress")
+    per = per.withColumn("fraction", F.col("completed") / float(total_levels))
     stats = per.agg(F.max("completed").cast("int").alias("top_level"), F.avg("fraction").alias("mean_fraction"),
-                    (100.0 * F.count_if(F.col("completed") == total_levels) / F.count(F.lit(1))).alias("finished_pct"))
+                    (100.0 * F.count_if(F.col("completed") == total_levels) / F.count(F.lit(1))).alias("finished_pct"),
+                    F.min("_first").alias("first_event"), F.max("_last").alias("last_event"))
     pct = percentile_columns(per, "fraction", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95})
-    span = attempts.agg(F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
-    out = attach_scalar(attach_scalar(stats, pct), span)
+    out = attach_scalar(stats, pct)
     return out.select("top_level", "mean_fraction", "p25", "p50", "p75", "p95", "finished_pct",
                       "first_event", "last_event")
 
