@@ -94,9 +94,13 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def detect_cheaters(attempts: DataFrame, q: float = 0.005, more_than: int = 3) -> DataFrame:
-    """Users with more than ``more_than`` win-to-win gaps strictly below the global ``q`` quantile."""
+    """Users with more than ``more_than`` win-to-win gaps strictly below the global ``q`` quantile.
+
+    The gaps feed both the quantile and the filter, so they are written once
+    to the shared checkpoint folder instead of being derived twice from the log.
+    """
     wins = attempts.where(F.col("event_name") == WIN)
-    gaps = consecutive_gaps(wins, "user_id", "event_time")
+    gaps = materialize(consecutive_gaps(wins, "user_id", "event_time"), "win_gaps")
     thr = exact_percentiles(gaps, "gap", [q]).select(F.col("value").alias("_thr"))
     fast = attach_scalar(gaps, thr).where(F.col("gap") < F.col("_thr"))
     return (fast.groupBy("user_id").agg(F.count(F.lit(1)).alias("fast_gaps"), F.avg("gap").alias("mean_gap"))
