@@ -49,3 +49,12 @@ def test_smallest_per_group(spark):
     pdf = df.toPandas()
     exp = set(pdf.sort_values(["h", "id"]).groupby("g").head(10).id)
     assert set(r.id for r in got.collect()) == exp
+
+
+def test_materialize_keeps_rows_and_cuts_lineage(values):
+    _, df = values
+    reduced = df.groupBy("g", "v").count()
+    written = ranks.materialize(reduced, "materialize_test")
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, reduced.collect()), key=repr)
+    plan = written._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "parquet" in plan.lower()
