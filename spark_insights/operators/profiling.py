@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.stats import norm_ppf
-from .ranks import average_ranks, exact_percentiles, null_safe_join, row_positions
+from .ranks import exact_percentiles, null_safe_join, rank_table, row_positions
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -149,7 +149,8 @@ def spearman_matrix(df: DataFrame, cols=None) -> DataFrame:
     """Spearman rho of every ordered pair: Pearson on average ranks among rows where both are present.
 
     Each unordered pair becomes one group of the long form; its two columns
-    are ranked within the group by the bucketed rank helper.
+    are ranked within the group by the bucketed rank helper. Both rank
+    tables come from the long form independently and join onto it together.
     """
     cols = cols or numeric_columns(df)
     d = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).withColumn("_rid", F.monotonically_increasing_id())
@@ -158,8 +159,8 @@ def spearman_matrix(df: DataFrame, cols=None) -> DataFrame:
                       for a, b in pairs])
     long = (d.select("_rid", F.inline(items))
              .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    rx = average_ranks(long, "x", ["a", "b"], "rx")
-    rxy = average_ranks(rx, "y", ["a", "b"], "ry")
+    rxy = (long.join(rank_table(long, "x", ["a", "b"], "rx"), ["a", "b", "x"])
+               .join(rank_table(long, "y", ["a", "b"], "ry"), ["a", "b", "y"]))
     stats = rxy.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"))
     stats = stats.withColumn("rho", _clean_r(F.col("rho"), F.col("n")))
     present = F.broadcast(d.sparkSession.createDataFrame(pairs, "a string, b string"))

@@ -150,13 +150,19 @@ def percentile_columns(df: DataFrame, value: str, named_probs: dict, by=(), weig
     return long.agg(*aggs)
 
 
+def rank_table(df: DataFrame, value: str, by=(), out: str = "rank",
+               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row per distinct non-null ``value`` of each group with its 1-based average rank."""
+    by = _keys(by)
+    pos = value_counts_with_position(df, value, by, None, buckets)
+    return pos.select(*by, value, (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias(out))
+
+
 def average_ranks(df: DataFrame, value: str, by=(), out: str = "rank",
                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Attach the 1-based average rank of ``value`` within its group (ties share the mean rank)."""
     by = _keys(by)
-    pos = value_counts_with_position(df, value, by, None, buckets)
-    ranks = pos.select(*by, value, (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias(out))
-    return null_safe_join(df, ranks, by + [value], "left")
+    return null_safe_join(df, rank_table(df, value, by, out, buckets), by + [value], "left")
 
 
 def row_positions(df: DataFrame, order: str, by=(), tiebreak=(), out: str = "position",
