@@ -19,9 +19,11 @@ from spark_insights.llm.common import read_documents
 from spark_insights.llm.repeats import mix, word_hashes
 
 #: Walks, steps of each, places sampled from it, and words between the windows of a document.
-WALKS, STEPS, SAMPLED, STRIDE = 6, 12, 4, 4
+WALKS, STEPS, SAMPLED, STRIDE = 6, 16, 8, 4
 #: Items whose index is sent to all workers at once; more items take more passes.
 ITEMS_PER_PASS = 20_000
+#: Texts whose windows are embedded together.
+TEXTS_AT_ONCE = 200
 #: Shorter items are left out.
 LEAST_WORDS = 12
 LEAK = "array<struct<item:int,start:int,edits:int>>"
@@ -30,9 +32,10 @@ LEAK = "array<struct<item:int,start:int,edits:int>>"
 def embedded(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     """For each walk, a hash of the sampled places of the windows at ``starts``."""
     padded = np.r_[words, np.zeros(STEPS, np.uint64)]
+    bits = mix(padded, padded)
     for walk in range(WALKS):
         sampled = set(np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False).tolist())
-        moves = mix(padded, padded, seed=walk + 1)
+        moves = bits >> np.uint64(8 * walk)
         at, seen = starts.copy(), []
         for step in range(max(sampled) + 1):
             if step in sampled:
@@ -57,9 +60,10 @@ class ItemIndex:
     """All windows of all items by their embedding."""
 
     def __init__(self, texts: list[str], allowed: float):
-        self.items, self.allowed = [word_hashes(t.lower()) for t in texts], allowed
+        hashes, self.allowed = [word_hashes(t.lower()) for t in texts], allowed
+        self.items, self.different = [h.tolist() for h in hashes], [set(h.tolist()) for h in hashes]
         found = []
-        for n, words in enumerate(self.items):
+        for n, words in enumerate(hashes):
             starts = np.arange(len(words))
             found += [np.c_[h, np.full(len(words), n, "u8"), starts.astype("u8")] for h in embedded(words, starts)]
         table = np.concatenate(found) if found else np.zeros((0, 3), "u8")
@@ -68,29 +72,38 @@ class ItemIndex:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.hashes & np.uint64((1 << 22) - 1)] = True
 
-    def search(self, text: str) -> list[dict]:
-        """The best place of each item that the text holds with at most the allowed share of edits."""
-        words = word_hashes(text.lower())
-        starts, places = np.arange(0, len(words), STRIDE), set()
-        for hashes in embedded(words, starts):
+    def search(self, texts: list[str | None]) -> Iterator[list[dict]]:
+        """For each text, the best place of each item that it holds with at most the allowed share of edits."""
+        all_words = [word_hashes((t or "").lower()) for t in texts]
+        sizes = np.array([len(w) + STEPS for w in all_words])  # no window reaches into the next text
+        begins = np.cumsum(sizes) - sizes
+        starts = np.concatenate([np.arange(b, b + len(w), STRIDE) for b, w in zip(begins, all_words)])
+        apart = np.concatenate([x for w in all_words for x in (w, np.zeros(STEPS, np.uint64))])
+        places: dict[int, set[tuple[int, int]]] = {}
+        for hashes in embedded(apart, starts):
             hit = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 22) - 1)])
             first, last = (np.searchsorted(self.hashes, hashes[hit], side) for side in ("left", "right"))
-            for start, a, b in zip(starts[hit].tolist(), first.tolist(), last.tolist()):
-                places.update(zip(self.item[a:b].tolist(), (start - self.offset[a:b]).tolist()))
+            text = np.searchsorted(begins, starts[hit], side="right") - 1
+            for t, start, a, b in zip(text.tolist(), (starts[hit] - begins[text]).tolist(), first.tolist(), last.tolist()):
+                places.setdefault(t, set()).update(zip(self.item[a:b].tolist(), (start - self.offset[a:b]).tolist()))
+        for t, words in enumerate(all_words):
+            yield self._verified(words, places[t]) if t in places else []
+
+    def _verified(self, words: np.ndarray, places: set[tuple[int, int]]) -> list[dict]:
         best: dict[int, tuple[int, int]] = {}
         for n, start in sorted(places):
             item = self.items[n]
             most = int(self.allowed * len(item))
             if best.get(n, (most + 1, 0))[0] == 0:
                 continue
-            if np.array_equal(words[max(0, start):max(0, start) + len(item)], item):
+            begin = max(0, start - most)
+            near = words[begin:max(0, start + len(item) + most)].tolist()
+            if len(self.different[n].intersection(near)) < len(self.different[n]) - most:
+                continue  # each edit takes away one of the item's different words at most
+            if words[max(0, start):][:len(item)].tolist() == item:
                 edits, at = 0, max(0, start)
             else:
-                begin = max(0, start - most)
-                near = words[begin:max(0, start + len(item) + most)]
-                if len(np.intersect1d(near, item)) < len(np.unique(item)) - most:
-                    continue  # each edit removes one of the item's different words at most
-                edits, at = edits_within(item.tolist(), near.tolist())
+                edits, at = edits_within(item, near)
                 at += begin
             if edits <= most:
                 best[n] = min(best.get(n, (edits, at)), (edits, at))
@@ -115,7 +128,8 @@ def _search(texts: list[str], allowed: float) -> Callable[[Column], Column]:
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = cache.setdefault("index", ItemIndex(texts, allowed))
         for batch in batches:
-            yield batch.map(lambda t: index.search(t) if t else [])
+            yield pd.Series([leaks for i in range(0, len(batch), TEXTS_AT_ONCE)
+                             for leaks in index.search(batch.iloc[i:i + TEXTS_AT_ONCE].tolist())], dtype=object)
 
     return search
 
