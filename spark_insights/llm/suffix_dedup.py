@@ -35,7 +35,7 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
         later = at + width
         next_rank = np.where(later < ends, ranks[-1][np.minimum(later, n - 1)], 0)
         both = ranks[-1] * (n + 257) + next_rank
-        order = np.argsort(both, kind="stable")
+        order = np.argsort(both)
         new = np.empty(n, np.int64)
         new[order] = np.cumsum(np.r_[1, both[order][1:] != both[order][:-1]])
         ranks.append(new)
