@@ -55,7 +55,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, cache: str,
                 .join(stored(), "digest", "left_anti").withColumnRenamed("digest", "missing"))
     texts = docs.select(digest, F.col(row_id).alias("id"), whole.alias("whole"))
     misses = texts.join(one_each, (F.col("digest") == F.col("missing")) & F.col("id").eqNullSafe(F.col("first")))
-    (misses.select("digest", F.lit(version).alias("version"), _count(tokenizer_json, F.col("whole")).alias("n_tokens"))
+    (misses.select("digest", _count(tokenizer_json, F.col("whole")).alias("n_tokens"))
+     .groupBy("digest").agg(F.lit(version).alias("version"), F.max("n_tokens").alias("n_tokens"))  # rows may be repeated with their id
      .write.mode("append").parquet(cache))
     return (docs.select(F.struct("*").alias("row"), digest, F.octet_length(whole).cast("long").alias("n_bytes"))
             .join(stored(), "digest").select("row", "n_bytes", "n_tokens"))

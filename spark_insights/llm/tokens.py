@@ -30,9 +30,17 @@ class Pieces(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.value = Tokenizer.from_str(tokenizer_json), value
+        self.model, self.lower_cases = self.tokenizer.model, self.tokenizer.normalizer is not None
+
+    def _ids(self, piece: str) -> list[int]:
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isascii() and word.isalpha() and (word.islower() or not self.lower_cases):
+            # a plain word is one unit of the model; byte-level vocabularies write the space before it as Ġ
+            return [t.id for t in self.model.tokenize(word if word is piece else f"Ġ{word}")]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def __missing__(self, piece: str):
-        result = self.value(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        result = self.value(self._ids(piece))
         if len(piece) <= LONGEST_PIECE:
             if len(self) >= MOST_PIECES:
                 self.clear()
@@ -63,7 +71,8 @@ def token_counter(tokenizer_json: str) -> Callable[[str], int]:
 def token_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from a text to its ids, 4 little-endian bytes each, under a lower-casing vocabulary that drops white space."""
     encode = _bytes(tokenizer_json).__getitem__
-    return lambda text: b"".join(map(encode, BARE.findall(text.lower() if text.isascii() else text)))
+    # Python lower-cases these two letters by their neighbours or into two; they are left to the tokenizer
+    return lambda text: b"".join(map(encode, BARE.findall(text if "Σ" in text or "İ" in text else text.lower())))
 
 
 def read_tokenizer(folder: str | None, name: str) -> str:
