@@ -37,3 +37,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def row_key(text: Column, row_id: Column) -> list[Column]:
     """Two 64-bit columns that are equal only for rows with the same id and the same text."""
     return [F.xxhash64(text).alias("key_text"), F.xxhash64(F.lit(1), row_id, F.length(text)).alias("key_id")]
+
+
+_MADE: dict[str, object] = {}
+
+
+def once_per_process(key: str, make: Callable[[], object]) -> object:
+    """``make()``, computed by a worker process for its first task and kept for later ones; two keys are kept at most."""
+    if key not in _MADE:
+        while len(_MADE) > 1:
+            del _MADE[next(iter(_MADE))]
+        _MADE[key] = make()
+    return _MADE[key]

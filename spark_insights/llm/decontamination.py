@@ -7,6 +7,7 @@ several walks and samples, and several windows in each item, bring the recall up
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.llm.common import read_documents
+from spark_insights.llm.common import once_per_process, read_documents
 from spark_insights.llm.repeats import mix, word_hashes
 
 #: Walks, steps of each, places sampled from it, and words between the windows of a document.
@@ -122,11 +123,11 @@ def _searches(items: DataFrame, allowed: float, item_id: str, item_text: str) ->
 
 
 def _search(texts: list[str], allowed: float) -> Callable[[Column], Column]:
-    cache: dict[str, ItemIndex] = {}  # one per worker, for all of its batches
+    key = uuid.uuid4().hex
 
     @F.pandas_udf(LEAK)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = cache.setdefault("index", ItemIndex(texts, allowed))
+        index = once_per_process(key, lambda: ItemIndex(texts, allowed))
         for batch in batches:
             yield pd.Series([leaks for i in range(0, len(batch), TEXTS_AT_ONCE)
                              for leaks in index.search(batch.iloc[i:i + TEXTS_AT_ONCE].tolist())], dtype=object)

@@ -6,9 +6,9 @@ forward pass over a word adds up the probabilities of all its segmentations.
 
 from __future__ import annotations
 
-import math
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,15 +17,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.llm.common import read_documents
+from spark_insights.llm.common import once_per_process, read_documents
 
 #: Letters in a row; longer words are scored in parts.
-WORD = re.compile(r"[^\W\d_]{1,32}")
+LONGEST_WORD = 32
+WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 #: Share of a piece's probability that a language gets without having seen the piece, and the probability of letters in no piece.
 UNSEEN, UNKNOWN = 0.1, 1e-9
 UNDETERMINED = "und"
 #: Word scores remembered per process.
 MOST_WORDS = 1_000_000
+#: Texts whose new words are scored together.
+TEXTS_AT_ONCE = 1000
+
+
+def codes_of(words: list[str]) -> np.ndarray:
+    """Code points of each word, filled up with zeros."""
+    width = max(map(len, words))
+    return np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
 
 
 def read_pieces(folder: str | None, name: str = "piece_bpe_32k.model") -> bytes:
@@ -75,38 +84,52 @@ class WordScores(dict):
 
     def __init__(self, model: dict[str, dict[str, float]]):
         self.languages = sorted(model)
-        self.pieces = {p: [model[k][p] for k in self.languages] for p in next(iter(model.values()), {})}
-        self.longest = max(map(len, self.pieces), default=1)
-        self.table = np.zeros((1024, len(self.languages)))
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.forward(word)
-        return row
-
-    def forward(self, word: str) -> list[float]:
-        """Log of the summed probability of all segmentations, by language."""
-        upto = [[1.0] * len(self.languages)]
-        for end in range(1, len(word) + 1):
-            here = [x * UNKNOWN for x in upto[-1]]
-            for start in range(max(0, end - self.longest), end):
-                if piece := self.pieces.get(word[start:end]):
-                    here = [h + b * p for h, b, p in zip(here, upto[start], piece)]
-            upto.append(here)
-        return [math.log(x) for x in upto[-1]]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall(text.lower()) if text and any(map(str.isalpha, text)) else []
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
+        pieces = [p for p in next(iter(model.values()), {}) if len(p) <= LONGEST_WORD]
+        keys = np.array([self._keys(codes_of([p]), len(p))[0, 0] for p in pieces], np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.longest = keys[order], max(map(len, pieces), default=0)
+        self.chances = np.array([[model[k][p] for k in self.languages] for p in pieces]).reshape(len(pieces), -1)[order]
+        self.table = np.zeros((0, len(self.languages)))
+
+    @staticmethod
+    def _keys(codes: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of all stretches of ``length`` letters."""
+        count = codes.shape[1] - length + 1
+        keys = np.full((len(codes), count), length, np.uint64)
+        for i in range(length):
+            keys = (keys ^ codes[:, i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(29)
+        return keys
+
+    def forward(self, words: list[str]) -> np.ndarray:
+        """Log of the summed probability of all segmentations, by word and language."""
+        codes, sizes = codes_of(words), np.array(list(map(len, words)))
+        keys = {n: self._keys(codes, n) for n in range(1, min(self.longest, int(sizes.max())) + 1)}
+        upto = np.ones((int(sizes.max()) + 1, len(words), len(self.languages)))
+        for end in range(1, len(upto)):
+            upto[end] = upto[end - 1] * UNKNOWN
+            for length in range(1, min(end, self.longest) + 1):
+                key = keys[length][:, end - length]
+                at = np.searchsorted(self.keys, key).clip(max=len(self.keys) - 1)
+                known = np.flatnonzero(self.keys[at] == key)
+                upto[end, known] += upto[end - length, known] * self.chances[at[known]]
+        return np.log(upto[sizes, np.arange(len(words))])
+
+    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
+        words = [WORD.findall(t.lower()) if t and any(map(str.isalpha, t)) else [] for t in texts]
         if len(self) > MOST_WORDS:
             self.clear()
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        logs = self.table[rows].sum(axis=0)
-        best = int(np.argmax(logs))
-        return self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
+            self.table = self.table[:0]
+        if self.languages and (new := [w for w in set().union(*words) if w not in self]):
+            self.update(zip(new, range(len(self), len(self) + len(new))))
+            self.table = np.concatenate([self.table, self.forward(new)])
+        for found in words:
+            if not found or not self.languages:
+                yield UNDETERMINED, 0.0
+                continue
+            logs = self.table[np.fromiter(map(self.__getitem__, found), np.int64, len(found))].sum(axis=0)
+            best = int(np.argmax(logs))
+            yield self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
 
 
 def language_of(model: dict[str, dict[str, float]], text: Column) -> Column:
@@ -115,13 +138,14 @@ def language_of(model: dict[str, dict[str, float]], text: Column) -> Column:
     A text that is null or has no letter is ``und`` with probability 0, as is every text
     under an empty model.
     """
-    cache: dict[str, WordScores] = {}  # one per worker: the function is sent once and reused for all batches
+    key = uuid.uuid4().hex
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = cache.setdefault("scores", WordScores(model))
+        scores = once_per_process(key, lambda: WordScores(model))
         for texts in batches:
-            yield pd.DataFrame([scores.predict(x) for x in texts], columns=["lang", "score"])
+            yield pd.DataFrame([found for i in range(0, len(texts), TEXTS_AT_ONCE)
+                                for found in scores.predict(texts.iloc[i:i + TEXTS_AT_ONCE].tolist())], columns=["lang", "score"])
 
     return predict(text)
 

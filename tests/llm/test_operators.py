@@ -141,7 +141,7 @@ def test_languages_held_out(spark, tokenizer_dir):
 
 def test_all_segmentations_are_summed():
     scores = language_id.WordScores({"a": {"x": 0.5, "xx": 0.25}})
-    assert math.exp(scores.forward("xx")[0]) == pytest.approx(0.5 * 0.5 + 0.25)
+    assert math.exp(scores.forward(["xx", "x"])[0, 0]) == pytest.approx(0.5 * 0.5 + 0.25)
 
 
 def test_binomial_tail_is_exact(spark):
