@@ -160,7 +160,7 @@ def cohort_dynamics(profiles: DataFrame, visits: DataFrame, purchases: DataFrame
     out = null_safe_join(ltv, ret, [dim, "dt"], "left")
     w = Window.partitionBy(dim).orderBy("dt").rowsBetween(-(window - 1), 0)
     cols = ["retention_13", "ltv_13", "cac", "roi_13"]
-    smooth = {f"{c}_smooth": F.when(F.count(c).over(w) == window, F.avg(c).over(w)) for c in cols}
+    smooth = {f"{c}_smooth": F.when(F.count(F.lit(1)).over(w) == window, F.avg(c).over(w)) for c in cols}
     return out.select(dim, "dt", "cohort_size", *cols).withColumns(smooth)
 
 

@@ -125,8 +125,10 @@ def _mirror(df: DataFrame, stat: str) -> DataFrame:
     return df.unionByName(swapped)
 
 
-def _clean_r(r: Column, n: Column) -> Column:
-    return F.when((n >= 2) & ~F.isnan(r), r)
+def correlation(x: str, y: str) -> Column:
+    """Pearson r over rows where both are present; null if either is constant there."""
+    spread = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))
+    return F.try_divide(F.regr_sxy(y, x), spread)
 
 
 def pearson_matrix(df: DataFrame, cols=None) -> DataFrame:
@@ -137,11 +139,11 @@ def pearson_matrix(df: DataFrame, cols=None) -> DataFrame:
     aggs = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"), F.corr(a, b).alias(f"r{i}")]
+        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"), correlation(a, b).alias(f"r{i}")]
     row = d.agg(*aggs)
     items = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").alias("n"),
                                F.col(f"r{i}").alias("r")) for i, (a, b) in enumerate(pairs)])
-    upper = row.select(F.inline(items)).withColumn("r", _clean_r(F.col("r"), F.col("n")))
+    upper = row.select(F.inline(items))
     return _mirror(upper, "r")
 
 
@@ -161,8 +163,7 @@ def spearman_matrix(df: DataFrame, cols=None) -> DataFrame:
              .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     rxy = (long.join(rank_table(long, "x", ["a", "b"], "rx"), ["a", "b", "x"])
                .join(rank_table(long, "y", ["a", "b"], "ry"), ["a", "b", "y"]))
-    stats = rxy.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"))
-    stats = stats.withColumn("rho", _clean_r(F.col("rho"), F.col("n")))
+    stats = rxy.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), correlation("rx", "ry").alias("rho"))
     present = F.broadcast(d.sparkSession.createDataFrame(pairs, "a string, b string"))
     full = (present.join(stats, ["a", "b"], "left")
                    .select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "rho"))

@@ -13,6 +13,7 @@ from ..functions.dates import elapsed_seconds
 from ..functions.text import normalize_name
 from ..operators import cleaning as cl
 from ..operators import cohorts
+from ..operators.profiling import correlation
 from ..operators.ranks import exact_percentiles, null_safe_join, smallest_per_group
 from ..sources.tables import read_table
 
@@ -157,11 +158,8 @@ def engagement_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     d = autos.withColumn("days_online", days)
     out = d.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("adverts"), F.avg("price").alias("mean_price"),
                                         F.avg("days_online").alias("mean_days_online"),
-                                        F.corr("days_online", F.col("price").cast("double")).alias("_c"),
-                                        F.count(F.when(F.col("price").isNotNull() & F.col("days_online").isNotNull(),
-                                                       1)).alias("_n"))
-    return out.select("vehicle_type", "adverts", "mean_price", "mean_days_online",
-                      F.when((F.col("_n") >= 2) & ~F.isnan("_c"), F.col("_c")).alias("corr_days_price"))
+                                        correlation("days_online", "price").alias("corr_days_price"))
+    return out
 
 
 ENGAGEMENT_BY_CATEGORY_SQL = """

@@ -152,10 +152,10 @@ m AS (SELECT g.channel, g.dt, g.cohort_size, coalesce(a.active, 0) / g.cohort_si
       FROM grp g LEFT JOIN act a ON a.channel IS NOT DISTINCT FROM g.channel AND a.dt = g.dt
       LEFT JOIN rev r ON r.channel IS NOT DISTINCT FROM g.channel AND r.dt = g.dt)
 SELECT *,
-  CASE WHEN count(retention_13) OVER w = 7 THEN avg(retention_13) OVER w END AS retention_13_smooth,
-  CASE WHEN count(ltv_13) OVER w = 7 THEN avg(ltv_13) OVER w END AS ltv_13_smooth,
-  CASE WHEN count(cac) OVER w = 7 THEN avg(cac) OVER w END AS cac_smooth,
-  CASE WHEN count(roi_13) OVER w = 7 THEN avg(roi_13) OVER w END AS roi_13_smooth
+  CASE WHEN count(*) OVER w = 7 THEN avg(retention_13) OVER w END AS retention_13_smooth,
+  CASE WHEN count(*) OVER w = 7 THEN avg(ltv_13) OVER w END AS ltv_13_smooth,
+  CASE WHEN count(*) OVER w = 7 THEN avg(cac) OVER w END AS cac_smooth,
+  CASE WHEN count(*) OVER w = 7 THEN avg(roi_13) OVER w END AS roi_13_smooth
 FROM m WINDOW w AS (PARTITION BY channel ORDER BY dt ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +36,17 @@ def build_session(app_name: str = "spark_insights", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
+    """Shared folder for checkpoints, intermediate tables and job outputs, from ``spark.checkpoint.dir``.
 
-    Uses ``spark.checkpoint.dir`` (the cluster-wide shared location) when the
-    session names one; otherwise falls back to a folder under the SQL
-    warehouse and registers it, so ``DataFrame.checkpoint()`` works too.
+    Without that setting, a session in one local process uses a folder under the SQL warehouse. A
+    cluster has no such fallback, because executors would write to disks that others cannot read.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_insights_checkpoints"
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/_insights_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -74,10 +74,6 @@ def is_local_fs(path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system the session uses."""
-    if is_local_fs(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a path exists on the file system that Spark itself would read it from."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

@@ -23,20 +23,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores.
-
-    Parquet splits at row groups, so a compact file can give one or two scan
-    tasks. Before CPU-heavy per-row work (JSON parsing) such a scan is spread
-    over ``defaultParallelism`` partitions; a large input already has more
-    splits than cores and is returned unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_with_position(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a table with ``_file`` and ``_row`` giving each row's stored position.
 
@@ -59,7 +45,7 @@ def with_row_id(df: DataFrame, file_col: str = "_file", row_col: str = "_row",
     files = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(file_col, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (df.join(F.broadcast(offsets), file_col)
+    return (df.join(offsets, file_col)
               .withColumn(out, (F.col("_offset") + F.col(row_col)).cast("bigint"))
               .drop("_offset"))
 

@@ -1,10 +1,33 @@
-from spark_insights.sources.tables import spread_scan
+import pytest
+from pyspark.sql import functions as F
 
+from spark_insights.operators.profiling import correlation, pearson_matrix, spearman_matrix
+from spark_insights.session import path_exists
+from spark_insights.streaming.event_counts import daily_counts
 
-def test_spread_scan_only_widens_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_scan(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, numPartitions=cores + 2)
-    assert spread_scan(wide) is wide
-    assert sorted(r.id for r in spread_scan(narrow).collect()) == list(range(100))
+EVENTS = "event_time timestamp, event_name string, user_id long"
+
+
+def test_path_exists_asks_the_file_system(spark, tmp_path):
+    assert path_exists(spark, f"file://{tmp_path}") and path_exists(spark, str(tmp_path))
+    assert not path_exists(spark, f"{tmp_path}/missing")
+
+
+def test_constant_columns_have_no_correlation(spark):
+    df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.0), (3.0, 5.0, None)], "a double, b double, c double")
+    assert df.select(correlation("a", "b")).first()[0] is None
+    for matrix, value in ((pearson_matrix(df), "r"), (spearman_matrix(df), "rho")):
+        found = {(x.a, x.b): x[value] for x in matrix.collect()}
+        assert found["a", "b"] is None and found["a", "c"] == pytest.approx(1)
+
+
+def test_stream_counts_late_rows_once_and_restarts(spark, tmp_path):
+    source, out = f"{tmp_path}/log", f"{tmp_path}/out"
+    first = spark.createDataFrame([("2024-05-01 10:00:00", "a", 1), ("2024-05-02 10:00:00", "a", 1)], "t string, event_name string, user_id long")
+    rows = first.select(F.to_timestamp("t").alias("event_time"), "event_name", "user_id")
+    counts = []
+    for _ in range(2):  # the second batch arrives late for both days
+        rows.coalesce(1).write.mode("append").parquet(source)
+        daily_counts(spark, source, EVENTS, out)
+        counts.append(sorted((str(r.day), r.events, r.users) for r in daily_counts(spark, source, EVENTS, out).collect()))
+    assert counts == [[("2024-05-01", n, 1), ("2024-05-02", n, 1)] for n in (1, 2)]
