@@ -11,6 +11,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -120,9 +121,10 @@ class WordScores(dict):
         if len(self) > MOST_WORDS:
             self.clear()
             self.table = self.table[:0]
-        if self.languages and (new := [w for w in set().union(*words) if w not in self]):
+        if self.languages and (new := sorted((w for w in set().union(*words) if w not in self), key=len)):
             self.update(zip(new, range(len(self), len(self) + len(new))))
-            self.table = np.concatenate([self.table, self.forward(new)])
+            by_length = (self.forward(list(group)) for _, group in groupby(new, key=len))  # short words take few steps
+            self.table = np.concatenate([self.table, *by_length])
         for found in words:
             if not found or not self.languages:
                 yield UNDETERMINED, 0.0
