@@ -1,16 +1,10 @@
 """Exact order statistics without a single-task window.
 
 An unpartitioned window (or one partitioned by a hot key) sorts everything
-in one task. Instead, each group's values are cut into range buckets from an
-approximate-quantile sketch; per-bucket totals give broadcast offsets, and
-only the rows inside each bucket are sorted, in parallel. Equal values always
-share a bucket, so ties are handled exactly. Results are exact: the sketch
-only decides how work is split.
-
-The helpers read their reduced input (distinct values with counts) several
-times: once for the sketch, once for bucket totals, once for the rows. That
-reduced table is checkpointed once to the shared checkpoint folder, so the
-source (often a wide scan or a parsed log) is read a single time.
+in one task. Instead, the rows are range-partitioned by (group, value,
+tiebreak) over the session's shuffle partitions and written once with the
+number of their partition. A running sum is then the sum of the partitions
+before it (one small row per partition and group) plus the sum inside its own.
 """
 
 from __future__ import annotations
@@ -18,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-_G = "_grp_all"
+from ..session import run_scratch
 
 
 def materialize(df: DataFrame, name: str = "ranks") -> DataFrame:
@@ -29,14 +22,9 @@ def materialize(df: DataFrame, name: str = "ranks") -> DataFrame:
     files instead of recomputing the lineage, and the files survive the loss
     of the executors that wrote them.
     """
-    from ..session import run_scratch
     path = run_scratch(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _keys(by) -> list[str]:
-    return list(by or [])
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
@@ -56,129 +44,101 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def _with_group(df: DataFrame, by) -> tuple[DataFrame, list[str]]:
-    by = _keys(by)
-    if by:
-        return df, by
-    return df.withColumn(_G, F.lit(0)), [_G]
-
-
-def with_buckets(df: DataFrame, by, value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``_bucket``: the number of sketch cut points strictly below ``value``."""
-    grid = [i / buckets for i in range(1, buckets)]
-    bounds = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.percentile_approx(F.col(value), grid, 10000).alias("_bounds"))
-    joined = null_safe_join(df, bounds, by, "left")
-    return joined.withColumn(
-        "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))
-    ).drop("_bounds")
-
-
 def prefix_sums(df: DataFrame, by, order: str, sums, tiebreak=(), inclusive: bool = False,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                totals: bool = False) -> DataFrame:
     """For each row, the sum of each ``sums`` column over earlier rows of its group.
 
-    Rows are ordered by ``order`` (numeric or date) then ``tiebreak``; the
-    caller makes that order unique where ties matter. ``inclusive`` adds the
-    row itself. Output columns are named ``<col>_before`` (or ``<col>_cum``).
+    Rows are ordered by ``order`` then ``tiebreak``; the caller makes that
+    order unique where ties matter. ``inclusive`` adds the row itself. Output
+    columns are named ``<col>_before`` (or ``<col>_cum``), and with ``totals``
+    also ``<col>_total``, the sum over the whole group.
     """
-    df, by = _with_group(df, by)
-    sums = list(sums)
-    b = with_buckets(df, by, order, buckets)
-    keys = by + ["_bucket"]
-    totals = b.groupBy(*keys).agg(*[F.sum(c).alias(f"{c}_bt") for c in sums])
-    wo = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"{c}_bt").over(wo), F.lit(0)).alias(f"{c}_off")
-                                     for c in sums])
-    frame_end = 0 if inclusive else -1
-    wi = (Window.partitionBy(*keys).orderBy(F.col(order), *[F.col(t) for t in tiebreak])
-                .rowsBetween(Window.unboundedPreceding, frame_end))
+    by, sums, order_by = list(by or []), list(sums), [order, *tiebreak]
+    rows = materialize(df.repartitionByRange(*by, *order_by).withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part", *by).agg(*[F.sum(c).alias(f"{c}_part") for c in sums])
+    offsets = parts.select("_part", *by,
+                           *[F.coalesce(F.sum(f"{c}_part").over(earlier), F.lit(0)).alias(f"{c}_off") for c in sums],
+                           *[F.sum(f"{c}_part").over(group).alias(f"{c}_total") for c in sums if totals])
+    inside = (Window.partitionBy("_part", *by).orderBy(*order_by)
+                    .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     suffix = "_cum" if inclusive else "_before"
-    out = null_safe_join(b, offsets, keys).select(
-        *b.columns,
-        *[(F.col(f"{c}_off") + F.coalesce(F.sum(c).over(wi), F.lit(0))).alias(f"{c}{suffix}") for c in sums])
-    out = out.drop("_bucket")
-    return out.drop(_G) if _G in out.columns else out
+    return null_safe_join(rows, offsets, ["_part", *by]).select(
+        *df.columns,
+        *[(F.col(f"{c}_off") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}{suffix}") for c in sums],
+        *[f"{c}_total" for c in sums if totals])
 
 
-def value_counts_with_position(df: DataFrame, value: str, by=(), weight: str | None = None,
-                               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Distinct non-null values per group with ``_c`` (count or weight) and ``_c_before``."""
-    by = _keys(by)
+def value_counts_with_position(df: DataFrame, value: str, by=(), weight: str | None = None) -> DataFrame:
+    """Distinct non-null values per group with ``_c`` (count or weight), ``_c_before`` and the group's ``_c_total``."""
+    by = list(by or [])
     w = F.sum(weight) if weight else F.count(F.lit(1))
-    vc = materialize(df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(w.alias("_c")))
-    return prefix_sums(vc, by, value, ["_c"], buckets=buckets)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(w.alias("_c"))
+    return prefix_sums(counts, by, value, ["_c"], totals=True)
 
 
-def exact_percentiles(df: DataFrame, value: str, probs, by=(), weight: str | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, probs, by=(), weight: str | None = None) -> DataFrame:
     """Linearly interpolated percentiles of non-null ``value`` per group, long form.
 
     Matches ``percentile``/``quantile_cont``: position ``h = p * (n - 1)`` in
     the sorted values, interpolated between its floor and ceiling. With
-    ``weight`` each row counts that many times (integer weights).
+    ``weight`` each row counts that many times (integer weights). Only the
+    one or two values at each position leave the scan.
     Returns ``(by..., p, value)``.
     """
-    by = _keys(by)
-    pos = value_counts_with_position(df, value, by, weight, buckets)
-    g, gk = _with_group(pos, by)
-    n = g.groupBy(*gk).agg(F.sum("_c").alias("_n"))
-    targets = (n.select(*gk, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-                .withColumn("_h", F.col("p") * (F.col("_n") - 1))
-                .withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h"))
-                .withColumn("_frac", F.col("_h") - F.col("_lo")))
-    hit = null_safe_join(g, targets, gk)
-    in_lo = (F.col("_c_before") <= F.col("_lo")) & (F.col("_lo") < F.col("_c_before") + F.col("_c"))
-    in_hi = (F.col("_c_before") <= F.col("_hi")) & (F.col("_hi") < F.col("_c_before") + F.col("_c"))
-    res = (hit.where(in_lo | in_hi)
-              .groupBy(*gk, "p")
-              .agg(F.max(F.when(in_lo, F.col(value))).cast("double").alias("_vlo"),
-                   F.max(F.when(in_hi, F.col(value))).cast("double").alias("_vhi"),
-                   F.first("_frac").alias("_frac"))
-              .select(*gk, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value")))
-    return res.drop(_G) if _G in res.columns else res
-
-
-def percentile_columns(df: DataFrame, value: str, named_probs: dict, by=(), weight: str | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    by = list(by or [])
+
+    def holds(position: Column) -> Column:
+        return (F.col("_c_before") <= position) & (position < F.col("_c_before") + F.col("_c"))
+
+    def target(p: float) -> Column:
+        h = F.lit(float(p)) * (F.col("_c_total") - 1)
+        return F.struct(F.lit(float(p)).alias("p"), (h - F.floor(h)).alias("frac"),
+                        holds(F.floor(h)).alias("low"), holds(F.ceil(h)).alias("high"))
+
+    hits = value_counts_with_position(df, value, by, weight).select(
+        *by, F.col(value).cast("double").alias("_v"),
+        F.explode(F.filter(F.array(*map(target, probs)), lambda t: t["low"] | t["high"])).alias("_t"))
+    low, high = F.max(F.when(F.col("_t.low"), F.col("_v"))), F.max(F.when(F.col("_t.high"), F.col("_v")))
+    return hits.groupBy(*by, F.col("_t.p").alias("p")).agg(
+        (low + (high - low) * F.max("_t.frac")).alias("value"))
+
+
+def percentile_columns(df: DataFrame, value: str, named_probs: dict, by=(), weight: str | None = None) -> DataFrame:
     """Wide form of :func:`exact_percentiles`: one column per named probability."""
-    by = _keys(by)
-    long = exact_percentiles(df, value, list(named_probs.values()), by, weight, buckets)
+    long = exact_percentiles(df, value, list(named_probs.values()), by, weight)
     aggs = [F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(name) for name, p in named_probs.items()]
-    if by:
-        return long.groupBy(*by).agg(*aggs)
-    return long.agg(*aggs)
+    return long.groupBy(*(by or [])).agg(*aggs)
 
 
-def rank_table(df: DataFrame, value: str, by=(), out: str = "rank",
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rank_table(df: DataFrame, value: str, by=(), out: str = "rank") -> DataFrame:
     """One row per distinct non-null ``value`` of each group with its 1-based average rank."""
-    by = _keys(by)
-    pos = value_counts_with_position(df, value, by, None, buckets)
-    return pos.select(*by, value, (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias(out))
+    return value_counts_with_position(df, value, by).select(
+        *(by or []), value, (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias(out))
 
 
-def average_ranks(df: DataFrame, value: str, by=(), out: str = "rank",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, by=(), out: str = "rank") -> DataFrame:
     """Attach the 1-based average rank of ``value`` within its group (ties share the mean rank)."""
-    by = _keys(by)
-    return null_safe_join(df, rank_table(df, value, by, out, buckets), by + [value], "left")
+    return null_safe_join(df, rank_table(df, value, by, out), [*(by or []), value], "left")
+
 
+def row_positions(df: DataFrame, order: str, by=(), tiebreak=(), out: str = "position") -> DataFrame:
+    """1-based position of each row within its group in (order, tiebreak) order.
 
-def row_positions(df: DataFrame, order: str, by=(), tiebreak=(), out: str = "position",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """1-based position of each row within its group in (order, tiebreak) order."""
-    one = df.withColumn("_one", F.lit(1))
-    pos = prefix_sums(one, by, order, ["_one"], tiebreak=tiebreak, inclusive=True, buckets=buckets)
-    return pos.withColumnRenamed("_one_cum", out).drop("_one")
+    Without a ``tiebreak``, rows of equal value get their positions in any
+    order, so that a value that fills most of the table is still spread over tasks.
+    """
+    one = df.withColumns({"_one": F.lit(1), "_turn": F.monotonically_increasing_id()})
+    pos = prefix_sums(one, by, order, ["_one"], tiebreak=[*tiebreak, "_turn"], inclusive=True)
+    return pos.withColumnRenamed("_one_cum", out).drop("_one", "_turn")
 
 
-def smallest_per_group(df: DataFrame, order: str, k_col: Column | int, by=(), tiebreak=(),
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def smallest_per_group(df: DataFrame, order: str, k_col: Column | int, by=(), tiebreak=()) -> DataFrame:
     """Rows whose position in (order, tiebreak) is at most ``k`` within their group.
 
     ``k_col`` may be a constant or a per-group column expression.
     """
-    pos = row_positions(df, order, by, tiebreak, "_pos", buckets)
+    pos = row_positions(df, order, by, tiebreak, "_pos")
     k = F.lit(k_col) if isinstance(k_col, int) else k_col
     return pos.where(F.col("_pos") <= k).drop("_pos")
