@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
     """Write Parquet; ``overwrite`` makes reruns replace earlier output."""
@@ -23,14 +26,6 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
     return spark.read.parquet(path)
 
 
-def stage_table(df: DataFrame, name: str, storage_level=None) -> DataFrame:
-    """Replace a named intermediate view; persisted because later steps reuse it."""
-    from pyspark import StorageLevel
-    staged = df.persist(storage_level or StorageLevel.MEMORY_AND_DISK)
-    staged.createOrReplaceTempView(name)
-    return staged
-
-
 def reset_table(df_schema_source: DataFrame, path: str) -> None:
     """Reset a results table to empty, keeping the schema."""
     df_schema_source.limit(0).write.mode("overwrite").parquet(path)
@@ -40,51 +35,45 @@ def append_batch(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _read_json_lines(spark: SparkSession, path: str) -> list[dict]:
-    from ..session import path_exists
-    if not path_exists(spark, path):
-        return []
-    return [json.loads(r.value) for r in spark.read.text(path).collect()]
-
-
 def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, key: str, batch_col: str,
-                   winner_order, batches_per_commit: int | None = None) -> DataFrame:
-    """Merge batches of ``source`` (split by ``batch_col``, ascending) into a keyed table.
+                   winner_order, buckets: int = 64) -> DataFrame:
+    """Merge new and changed batches of ``source`` (split by ``batch_col``) into a keyed table.
 
-    The table lives in versioned folders under ``table_dir``; a small commit
-    log records which batch values each version contains. A version is only
-    recorded after its files are fully written, so a restart resumes from the
-    last recorded version and a rerun of a processed batch changes nothing.
-    Pending batches are merged in one rewrite per commit (all pending ones by
-    default), so cost grows with the table, not with the number of batches.
+    The table is split into ``buckets`` by a hash of the key, and a merge
+    rewrites only the buckets that its rows fall into. A log gets one line per
+    merge, written after the data: where each bucket lies now, and how many
+    rows each batch had. A stopped merge leaves no line and is done again; a
+    batch whose row count has changed since, because of late rows, is merged
+    again; a rerun without new rows changes nothing.
 
     ``winner_order`` lists sort expressions: among rows sharing ``key`` the
     greatest struct of them wins. It is computed with an aggregate, so a hot
     key is combined map-side rather than collected into one task.
     """
-    log_path = f"{table_dir}/_commits"
-    commits = _read_json_lines(spark, log_path)
-    done = {str(b) for c in commits for b in c["batches"]}
-    current = commits[-1]["version"] if commits else None
-
-    batch_values = [r[0] for r in source.select(batch_col).distinct().orderBy(batch_col).collect()]
-    pending = [b for b in batch_values if str(b) not in done]
-    step = batches_per_commit or max(len(pending), 1)
-    cols = source.columns
-    for start in range(0, len(pending), step):
-        chunk = pending[start:start + step]
-        incoming = source.where(F.col(batch_col).isin(chunk))
-        merged = incoming if current is None else spark.read.parquet(current).select(*cols).unionByName(incoming)
+    log = f"{table_dir}/merges"
+    merges = [json.loads(r.value) for r in spark.read.text(log).collect()] if path_exists(spark, log) else []
+    last = max(merges, key=lambda m: m["number"], default={"number": 0, "batches": {}, "buckets": {}})
+
+    batch = F.coalesce(F.col(batch_col).cast("string"), F.lit(""))
+    sizes = {r["batch"]: r["count"] for r in source.groupBy(batch.alias("batch")).count().collect()}
+    changed = [b for b, n in sizes.items() if last["batches"].get(b) != n]
+
+    def read(places: dict[str, str]) -> DataFrame:
+        folders = [f"{place}/_bucket={bucket}" for bucket, place in places.items()]
+        return spark.read.schema(source.schema).parquet(*folders) if folders else source.limit(0)
+
+    if changed:
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket")
+        incoming = source.where(batch.isin(changed))
+        touched = {str(r["_bucket"]) for r in incoming.select(bucket).distinct().collect()}
+        merged = incoming.unionByName(read({b: p for b, p in last["buckets"].items() if b in touched}))
         order = [c.alias(f"_o{i}") for i, c in enumerate(winner_order)]
         best = (merged.groupBy(key)
-                      .agg(F.max(F.struct(*order, F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_w"))
+                      .agg(F.max(F.struct(*order, F.struct(*source.columns).alias("_row"))).alias("_w"))
                       .select("_w._row.*"))
-        version = f"{table_dir}/v{len(commits):06d}"
-        best.write.mode("overwrite").parquet(version)
-        commits.append({"version": version, "batches": [str(b) for b in chunk]})
-        log = spark.createDataFrame([(json.dumps(c),) for c in commits], "value string")
-        log.coalesce(1).write.mode("overwrite").text(log_path)
-        current = version
-    if current is None:
-        return source.limit(0)
-    return spark.read.parquet(current)
+        place = f"{table_dir}/data-{uuid.uuid4().hex[:12]}"
+        best.select("*", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(place)
+        last = {"number": last["number"] + 1, "batches": {**last["batches"], **sizes},
+                "buckets": {**last["buckets"], **dict.fromkeys(touched, place)}}
+        spark.createDataFrame([(json.dumps(last),)], "value string").coalesce(1).write.mode("append").text(log)
+    return read(last["buckets"])

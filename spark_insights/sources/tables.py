@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,11 +97,6 @@ def read_sql_source(spark: SparkSession, url: str, query: str, partition_column:
     return reader.load()
 
 
-def union_all(dfs) -> DataFrame:
-    """Bag union of same-named columns."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
 def count_bad_rows(df: DataFrame, required=(), extra: dict[str, Column] | None = None) -> DataFrame:
     """One-row report: total rows, rows with a null required field, and custom checks."""
     aggs = [F.count(F.lit(1)).alias("rows")]

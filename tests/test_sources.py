@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.operators.profiling import correlation, pearson_matrix, spearman_matrix
 from spark_insights.session import path_exists
+from spark_insights.sources.sinks import upsert_batches
 from spark_insights.streaming.event_counts import daily_counts
 
 EVENTS = "event_time timestamp, event_name string, user_id long"
@@ -31,3 +32,23 @@ def test_stream_counts_late_rows_once_and_restarts(spark, tmp_path):
         daily_counts(spark, source, EVENTS, out)
         counts.append(sorted((str(r.day), r.events, r.users) for r in daily_counts(spark, source, EVENTS, out).collect()))
     assert counts == [[("2024-05-01", n, 1), ("2024-05-02", n, 1)] for n in (1, 2)]
+
+
+def test_upsert_takes_late_rows_and_rewrites_only_their_buckets(spark, tmp_path):
+    schema = "id long, day date, amount int"
+    rows = [(i, "2024-01-01", i) for i in range(50)] + [(3, "2024-01-02", 7)]
+
+    def merge(data):
+        source = spark.createDataFrame(data, "id long, day string, amount int").withColumn("day", F.col("day").cast("date"))
+        got = upsert_batches(spark, source, str(tmp_path / "table"), "id", "day", [F.col("day"), F.col("amount")])
+        assert got.schema.simpleString() == f"struct<{schema.replace(', ', ',').replace(' ', ':').replace('long', 'bigint')}>"
+        return {r["id"]: r["amount"] for r in got.collect()}, {p.name for p in (tmp_path / "table").glob("data-*")}
+
+    first, folders = merge(rows)
+    assert first == {**{i: i for i in range(50)}, 3: 7}
+    assert merge(rows) == (first, folders)  # a rerun writes nothing
+    late, more = merge(rows + [(100, "2024-01-03", 1)])
+    assert late == {**first, 100: 1}
+    (new,) = more - folders
+    assert len(list((tmp_path / "table" / new).glob("_bucket=*"))) == 1
+    assert merge(rows + [(100, "2024-01-03", 1), (101, "2024-01-03", 2)])[0] == {**late, 101: 2}
