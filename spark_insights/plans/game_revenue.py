@@ -267,6 +267,7 @@ def game_revenue_report(spark: SparkSession, base_dir: str, output_dir: str | No
     write_table(kpis.select("event_date", "arpdau"), f"{out}/arpdau")
     write_table(kpis.select("event_date", "arppu"), f"{out}/arppu")
     write_table(attr.install_conversion(users, tx, "country"), f"{out}/install_conversion")
+    write_table(attr.last_touch(users, _t(spark, base_dir, "users_touches")), f"{out}/attributed_installs")
     write_table(attr.weekly_retention(users, visits), f"{out}/weekly_retention")
     write_table(attr.weekly_revenue(users, tx), f"{out}/weekly_revenue")
     return write_and_read(spark, kpis, f"{out}/daily_kpis")
@@ -284,6 +285,7 @@ FROM r LEFT JOIN d USING (event_date)"""
 def transactions_upsert(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge daily transaction batches into a table keyed by transaction id, restartably.
 
+    A day is merged again when rows arrive late for it.
     The table folder is derived from the source folder, so two different
     sources never share merge state.
     """

@@ -387,15 +387,16 @@ def marketing_payback_study(spark: SparkSession, base_dir: str, output_dir: str
 
     prof = write_and_read(spark, cohorts.user_profiles(visits, purchases, costs), f"{out}/profiles")
     tables = []
-    for dim in ["channel", "device", "region"]:
+    for dim in ["payer", "channel", "device", "region"]:
+        value = F.col(dim).cast("string").alias("value")
         ret = cohorts.cohort_retention(prof, visits, OBSERVATION_DATE, HORIZON_DAYS, dims=[dim])
-        ret = ret.select(F.lit(dim).alias("dimension"), F.col(dim).alias("value"), "payer", "lifetime",
+        ret = ret.select(F.lit(dim).alias("dimension"), value, "payer", "lifetime",
                          "cohort_size", "retention")
         conv = cohorts.cohort_conversion(prof, purchases, OBSERVATION_DATE, HORIZON_DAYS, dims=[dim])
-        conv = conv.select(F.lit(dim).alias("dimension"), F.col(dim).alias("value"), "lifetime", "cohort_size",
+        conv = conv.select(F.lit(dim).alias("dimension"), value, "lifetime", "cohort_size",
                            "conversion")
         ltv = cohorts.cohort_ltv(prof, purchases, OBSERVATION_DATE, HORIZON_DAYS, dims=[dim])
-        ltv = ltv.select(F.lit(dim).alias("dimension"), F.col(dim).alias("value"), "lifetime", "cohort_size",
+        ltv = ltv.select(F.lit(dim).alias("dimension"), value, "lifetime", "cohort_size",
                          "ltv", "cac", "roi")
         tables.append((ret, conv, ltv))
     from functools import reduce

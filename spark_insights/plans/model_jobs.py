@@ -25,11 +25,11 @@ from ..session import job_dir
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
-from .cleaning import clean_autos
+from .cleaning import AUTO_COLUMNS, clean_autos
 
 SEED = 42
 CAR_CATS = ["vehicle_type", "gearbox", "model", "fuel_type", "brand", "repaired"]
-CAR_NUMS = ["registration_year", "power", "kilometer"]
+CAR_NUMS = ["registration_year", "power", "kilometer", "crawl_day"]
 CAR_LABEL = "price"
 STORE_CATS = ["service", "allow_messages", "category"]
 STORE_NUMS = numeric_columns_of(SCHEMAS["market"], exclude=("id",))
@@ -39,11 +39,17 @@ STORE_LABEL = "label"
 # --- data ---------------------------------------------------------------------------------------
 
 def car_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean adverts split 75/25 by a seeded hash of the row; both sides persisted for repeated fits."""
+    """Clean adverts split 75/25 by a seeded hash of the row; both sides persisted for repeated fits.
+
+    ``crawl_day`` counts the days since the first crawl among the training rows.
+    """
     clean = clean_autos(read_table(spark, base_dir, "autos"))
     keyed = clean.withColumn("row_id", F.xxhash64(*[F.col(c) for c in clean.columns]))
     keyed = keyed.withColumn(CAR_LABEL, F.col(CAR_LABEL).cast("double"))
-    split = md.seeded_split(keyed, "row_id", 0.25, SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    split = md.seeded_split(keyed, "row_id", 0.25, SEED)
+    first_crawl = F.lit(split.where(~F.col("is_test")).agg(F.min("date_crawled")).first()[0])
+    split = split.withColumn("crawl_day", F.coalesce(F.date_diff("date_crawled", first_crawl), F.lit(0)))
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     return split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
 
@@ -121,6 +127,18 @@ def fit_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fit_regressor(spark, base_dir, "boosted", **CAR_FAMILIES["boosted"])
 
 
+def fit_boosted_categorical(spark: SparkSession, base_dir: str, rounds: int = 200) -> DataFrame:
+    """Holdout adverts with the price predicted by boosted trees that split on sets of categories.
+
+    Categories stay one feature each; a value unseen in training has a category of its own.
+    """
+    train, test = car_split(spark, base_dir)
+    pipe = ln.regression_pipeline("boosted", CAR_CATS, CAR_NUMS, CAR_LABEL, train.count(),
+                                  ln.max_categories(train, CAR_CATS), iters=rounds, depth=4, step=0.5)
+    return pipe.fit(train).transform(test).withColumn(CAR_LABEL, F.col(CAR_LABEL).cast("int")).select(
+        *AUTO_COLUMNS, "prediction")
+
+
 CAR_FAMILIES = {
     "linear": {},
     "tree": {"depth": 12},
@@ -170,7 +188,7 @@ def search_models(spark: SparkSession, base_dir: str, folds: int = 3) -> DataFra
         pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale,
                                       **params, **extra)
         errs = ln.cv_score(pipe, data, folds, lambda p: ln.rmse(p, CAR_LABEL))
-        scored.append((family, scale, params, sum(errs) / len(errs)))
+        scored.append((family, scale, params, (sum(e * e for e in errs) / len(errs)) ** 0.5))
     best = min(range(len(scored)), key=lambda i: (scored[i][3], i))
     fam, scale, params, _ = scored[best]
     model = ln.regression_pipeline(fam, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale, **params,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import int_or_null
 from ..operators import gameplay as gp
+from ..operators.ranks import materialize
 from ..session import job_dir
 from ..sources.sinks import write_and_read, write_table
 from ..sources.tables import read_table
@@ -22,6 +25,11 @@ def _attempts(spark, base_dir):
     return gp.extract_attempts(_parsed(spark, base_dir))
 
 
+def _written_attempts(spark, base_dir):
+    """Attempts written once, for queries that read them several times."""
+    return materialize(_attempts(spark, base_dir), "attempts")
+
+
 def extract_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid session-start rows with typed profile fields."""
     return gp.extract_sessions(_parsed(spark, base_dir))
@@ -44,19 +52,19 @@ def detect_cheaters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cheater_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged users as a percentage of players with attempts."""
-    att = _attempts(spark, base_dir)
+    att = _written_attempts(spark, base_dir)
     return gp.cheater_share(att, gp.detect_cheaters(att, CHEATER_QUANTILE))
 
 
 def level_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean time per attempt on each level, cheaters excluded."""
-    att = _attempts(spark, base_dir)
+    att = _written_attempts(spark, base_dir)
     return gp.level_time(att, gp.detect_cheaters(att, CHEATER_QUANTILE))
 
 
 def first_try_wins(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-attempt wins per player by gaming skill."""
-    return gp.first_try_wins(_attempts(spark, base_dir))
+    return gp.first_try_wins(_written_attempts(spark, base_dir))
 
 
 def content_progress(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,6 +89,43 @@ def level_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
                                       int_or_null(F.col("ep.level_number")).alias("level_number")))
 
 
+def cheater_traits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors, bonus use and first-try wins of flagged players against everybody else."""
+    att = _written_attempts(spark, base_dir)
+    flagged = gp.detect_cheaters(att, CHEATER_QUANTILE).select("user_id", F.lit(True).alias("flagged"))
+    won = F.col("event_name") == gp.WIN
+    bonus = (F.col("currency_spent_clues") > 0) | (F.col("currency_spent_lives") > 0)
+    return (att.join(flagged, "user_id", "left")
+               .groupBy(F.coalesce("flagged", F.lit(False)).alias("is_cheater"))
+               .agg(F.count_distinct("user_id").alias("players"), F.count(F.lit(1)).alias("attempts"),
+                    F.count_if(won).alias("wins"), F.avg("errors").alias("mean_errors"),
+                    (100.0 * F.count_if(bonus) / F.count(F.lit(1))).alias("bonus_pct"),
+                    F.try_divide(100.0 * F.count_if(won & (F.col("attempt") == 1)), F.count_if(won)).alias("first_try_pct")))
+
+
+PLAYER_TABLES = ["all_events", "user_info", "visits", "purchases", "transactions", "users_touches", "ab_results"]
+
+
+def player_tables_cleaning_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove flagged players from every table about players and report what was removed.
+
+    Writes the list of flagged players and each cleaned table; a rerun replaces them.
+    """
+    out = job_dir(spark, "player_tables_cleaning_job", output_dir)
+    flagged = write_and_read(spark, gp.detect_cheaters(_attempts(spark, base_dir), CHEATER_QUANTILE), f"{out}/flagged_players")
+    flagged = flagged.select("user_id")
+    reports = []
+    for name in PLAYER_TABLES:
+        table = read_table(spark, base_dir, name)
+        write_table(table.join(flagged, "user_id", "left_anti").select(*table.columns), f"{out}/{name}")
+        removed = table.select("user_id").join(flagged.withColumn("flagged", F.col("user_id")), "user_id", "left")
+        reports.append(removed.agg(F.count(F.lit(1)).alias("rows_before"), F.count("flagged").alias("rows_removed"),
+                                   F.count_distinct("flagged").alias("players_removed")).withColumn("table_name", F.lit(name)))
+    return reduce(DataFrame.unionByName, reports).select(
+        "table_name", "rows_before", "rows_removed", "players_removed",
+        (F.col("rows_before") - F.col("rows_removed")).alias("rows_left"))
+
+
 def approx_daily_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct players per day (HyperLogLog++, 1% target error) and exact event counts."""
     ev = read_table(spark, base_dir, "all_events").where(F.col("event_time").isNotNull())
@@ -158,6 +203,17 @@ LEVEL_TIME_SQL = "WITH " + _CHEAT + """,
 ul AS (SELECT user_id, level_number, date_diff('microsecond', min(event_time), max(event_time)) / 1e6 / count(*) AS t
        FROM att WHERE user_id NOT IN (SELECT user_id FROM cheat) GROUP BY ALL HAVING count(*) > 1)
 SELECT level_number, avg(t) AS mean_seconds, count(*) AS users FROM ul GROUP BY level_number"""
+CHEATER_TRAITS_SQL = "WITH " + _CHEAT + """
+SELECT c.user_id IS NOT NULL AS is_cheater, count(DISTINCT a.user_id) AS players, count(*) AS attempts,
+  count(*) FILTER (WHERE event_name = 'level_completed') AS wins, avg(errors) AS mean_errors,
+  100.0 * count(*) FILTER (WHERE currency_spent_clues > 0 OR currency_spent_lives > 0) / count(*) AS bonus_pct,
+  100.0 * count(*) FILTER (WHERE event_name = 'level_completed' AND attempt = 1)
+    / nullif(count(*) FILTER (WHERE event_name = 'level_completed'), 0) AS first_try_pct
+FROM att a LEFT JOIN cheat c ON c.user_id = a.user_id GROUP BY ALL"""
+PLAYER_TABLES_CLEANING_JOB_SQL = "WITH " + _CHEAT + " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, count(*) AS rows_before, count(c.user_id) AS rows_removed,
+  count(DISTINCT c.user_id) AS players_removed, count(*) - count(c.user_id) AS rows_left
+FROM {name} t LEFT JOIN cheat c ON c.user_id = t.user_id""" for name in PLAYER_TABLES)
 FIRST_TRY_WINS_SQL = "WITH " + _ATT + """,
 sk AS (SELECT user_id, min(gaming_skill) AS gaming_skill FROM att GROUP BY user_id),
 w AS (SELECT user_id, count(*) AS n FROM att WHERE event_name = 'level_completed' AND attempt = 1 GROUP BY user_id)
