@@ -16,8 +16,15 @@ from functools import lru_cache
 SPACES = r"\t-\r \x85\xa0  -     　"
 #: Pieces with the white space before them, for byte-level vocabularies.
 SPACED = re.compile(f"[{SPACES}]*(?:[^\\W_]+(?=[.,])|[^{SPACES}]+)|[{SPACES}]+")
-#: Pieces alone, for vocabularies that drop white space.
-BARE = re.compile(f"[^\\W_]+(?=[.,])|[^{SPACES}]+")
+#: A piece that is cut once more, between a letter or digit and a full stop or comma.
+STOPPED = re.compile(r"([^\W_]+)([.,].*)", re.DOTALL)
+#: Latin letters, each a single code point in composed text.
+LATIN = re.compile("[A-Za-zªµºÀ-ÖØ-öø-ɏ]+")
+#: Control characters that Python takes for white space and the tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 #: Pieces remembered per process, about 200 bytes each, and the longest that is worth remembering.
 MOST_PIECES, LONGEST_PIECE = 1_000_000, 64
 
@@ -34,13 +41,15 @@ class Pieces(dict):
 
     def _ids(self, piece: str) -> list[int]:
         word = piece[1:] if piece[0] == " " else piece
-        if word.isascii() and word.isalpha() and (word.islower() or not self.lower_cases):
-            # a plain word is one unit of the model; byte-level vocabularies write the space before it as Ġ
-            return [t.id for t in self.model.tokenize(word if word is piece else f"Ġ{word}")]
+        if LATIN.fullmatch(word) and (not self.lower_cases or word == word.lower()):
+            # a word of letters is one unit of the model, with the space before it
+            signs = piece if piece.isascii() and word is piece else piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return [t.id for t in self.model.tokenize(signs)]
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def __missing__(self, piece: str):
-        result = self.value(self._ids(piece))
+        stopped = STOPPED.fullmatch(piece)
+        result = self[stopped[1]] + self[stopped[2]] if stopped else self.value(self._ids(piece))
         if len(piece) <= LONGEST_PIECE:
             if len(self) >= MOST_PIECES:
                 self.clear()
@@ -70,9 +79,17 @@ def token_counter(tokenizer_json: str) -> Callable[[str], int]:
 
 def token_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from a text to its ids, 4 little-endian bytes each, under a lower-casing vocabulary that drops white space."""
-    encode = _bytes(tokenizer_json).__getitem__
-    # Python lower-cases these two letters by their neighbours or into two; they are left to the tokenizer
-    return lambda text: b"".join(map(encode, BARE.findall(text if "Σ" in text or "İ" in text else text.lower())))
+    pieces = _bytes(tokenizer_json)
+
+    def encode(text: str) -> bytes:
+        if any(c in text for c in SEPARATORS):
+            cut = re.findall(f"[^{SPACES}]+", text.lower())
+        else:
+            cut = text.lower().split()
+        return b"".join(map(pieces.__getitem__, cut))
+
+    # Python lower-cases these two letters by their neighbours or into two; such texts go to the tokenizer whole
+    return lambda text: pieces.value(pieces.tokenizer.encode(text, add_special_tokens=False).ids) if "Σ" in text or "İ" in text else encode(text)
 
 
 def read_tokenizer(folder: str | None, name: str) -> str:

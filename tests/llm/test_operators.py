@@ -173,3 +173,21 @@ def test_shards_are_even_and_gapless(odd_docs):
     near_duplicates.join_near_duplicates, sharding.shuffle_into_shards])
 def test_empty_table(odd_docs, operator):
     assert operator(odd_docs.limit(0)).count() == 0
+
+
+def test_fast_encoding_equals_the_tokenizer_library():
+    import random
+
+    from tokenizers import Tokenizer
+
+    from spark_insights.llm import tokens
+
+    bare, spaced = (tokens.read_tokenizer(None, name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+    rng, signs = random.Random(1), "aAéÉ .,'_1２\x1c\x1d\u0301ßİΣςſµªº\n\t\xa0ʼnıſ-<|>"
+    # made-up strings of letters, signs and control characters that tokenizers treat differently
+    texts = ["", " \n", "é" * 300 + ".", "<|endoftext|> a", "東京。京都, ok."] + [
+        "".join(rng.choice(signs) for _ in range(rng.randrange(1, 25))) for _ in range(3000)]
+    encode, count = tokens.token_encoder(bare), tokens.token_counter(spaced)
+    for text, ids, other in zip(texts, *(Tokenizer.from_str(x).encode_batch(texts, add_special_tokens=False) for x in (bare, spaced))):
+        assert encode(text) == b"".join(i.to_bytes(4, "little") for i in ids.ids), repr(text)
+        assert count(text) == len(other.ids), repr(text)
