@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.llm.common import read_documents
+from spark_insights.llm.common import read_documents, stage
 from spark_insights.llm.tokens import read_tokenizer, token_counter
 from spark_insights.session import path_exists, run_scratch
 
@@ -58,8 +58,9 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, cache: str,
     (misses.select("digest", _count(tokenizer_json, F.col("whole")).alias("n_tokens"))
      .groupBy("digest").agg(F.lit(version).alias("version"), F.max("n_tokens").alias("n_tokens"))  # rows may be repeated with their id
      .write.mode("append").parquet(cache))
+    counts = stage(stored(), "merged-counts")  # a plain table on this side lets Spark split the join for a text with many copies
     return (docs.select(F.struct("*").alias("row"), digest, F.octet_length(whole).cast("long").alias("n_bytes"))
-            .join(stored(), "digest").select("row", "n_bytes", "n_tokens"))
+            .join(counts, "digest").select("row", "n_bytes", "n_tokens"))
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None,
