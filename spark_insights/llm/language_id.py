@@ -26,8 +26,8 @@ WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 #: Share of a piece's probability that a language gets without having seen the piece, and the probability of letters in no piece.
 UNSEEN, UNKNOWN = 0.1, 1e-9
 UNDETERMINED = "und"
-#: Word scores remembered per process.
-MOST_WORDS = 1_000_000
+#: Word scores remembered within a task.
+MOST_WORDS = 200_000
 #: Texts whose new words are scored together.
 TEXTS_AT_ONCE = 1000
 
@@ -116,11 +116,14 @@ class WordScores(dict):
                 upto[end, known] += upto[end - length, known] * self.chances[at[known]]
         return np.log(upto[sizes, np.arange(len(words))])
 
+    def forget(self) -> None:
+        self.clear()
+        self.table = np.zeros((0, len(self.languages)))
+
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         words = [WORD.findall(t.lower()) if t and any(map(str.isalpha, t)) else [] for t in texts]
         if len(self) > MOST_WORDS:
-            self.clear()
-            self.table = self.table[:0]
+            self.forget()
         if self.languages and (new := sorted((w for w in set().union(*words) if w not in self), key=len)):
             self.update(zip(new, range(len(self), len(self) + len(new))))
             by_length = (self.forward(list(group)) for _, group in groupby(new, key=len))  # short words take few steps
@@ -148,6 +151,7 @@ def language_of(model: dict[str, dict[str, float]], text: Column) -> Column:
         for texts in batches:
             yield pd.DataFrame([found for i in range(0, len(texts), TEXTS_AT_ONCE)
                                 for found in scores.predict(texts.iloc[i:i + TEXTS_AT_ONCE].tolist())], columns=["lang", "score"])
+        scores.forget()  # the worker may wait long for its next task
 
     return predict(text)
 
