@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,91 +42,26 @@ def norm_ppf(p: Column) -> Column:
     return F.when(p < _P_LOW, low).when(p > 1 - _P_LOW, high).otherwise(mid)
 
 
-def norm_pdf(z: Column) -> Column:
-    return F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-
-
-def norm_cdf_py(x: float) -> float:
-    return 0.5 * math.erfc(-x / math.sqrt(2))
-
-
-def norm_ppf_py(p: float) -> float:
-    """Inverse normal CDF in Python (same algorithm plus one Newton refinement)."""
-    if p <= 0 or p >= 1:
-        return float("nan")
-    if p < _P_LOW:
-        q = math.sqrt(-2 * math.log(p))
-        x = (((((_C[0] * q + _C[1]) * q + _C[2]) * q + _C[3]) * q + _C[4]) * q + _C[5]) / \
-            ((((_D[0] * q + _D[1]) * q + _D[2]) * q + _D[3]) * q + 1)
-    elif p > 1 - _P_LOW:
-        q = math.sqrt(-2 * math.log(1 - p))
-        x = -(((((_C[0] * q + _C[1]) * q + _C[2]) * q + _C[3]) * q + _C[4]) * q + _C[5]) / \
-            ((((_D[0] * q + _D[1]) * q + _D[2]) * q + _D[3]) * q + 1)
-    else:
-        q = p - 0.5
-        r = q * q
-        x = (((((_A[0] * r + _A[1]) * r + _A[2]) * r + _A[3]) * r + _A[4]) * r + _A[5]) * q / \
-            (((((_B[0] * r + _B[1]) * r + _B[2]) * r + _B[3]) * r + _B[4]) * r + 1)
-    e = norm_cdf_py(x) - p
-    u = e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
-    return x - u / (1 + x * u / 2)
-
-
-def _t_cdf(t: float, df: float) -> float:
-    """Student t CDF through the regularised incomplete beta function."""
-    x = df / (df + t * t)
-    ib = _betainc(df / 2.0, 0.5, x)
-    return 1 - 0.5 * ib if t > 0 else 0.5 * ib
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(math.log(x) * a + math.log(1 - x) * b + lbeta)
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1 - front * _betacf(b, a, 1 - x) / b
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1, a - 1
-    c, d = 1.0, 1 - qab * x / qap
-    d = 1 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 300):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = 1 / (d if abs(d) > tiny else tiny)
-        c = 1 + aa / c if abs(1 + aa / c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = 1 / (d if abs(d) > tiny else tiny)
-        c = 1 + aa / c if abs(1 + aa / c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return h
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
 def t_ppf_py(p: float, df: float) -> float:
-    """Student t quantile by bisection on the CDF (exact to ~1e-12)."""
-    if df is None or df <= 0 or p is None:
+    """Student t quantile.
+
+    With t = sqrt(df) tan(angle), the probability between 0 and t is a constant times the integral of
+    cos(angle) ** (df - 1), a smooth function that Gauss-Legendre nodes integrate almost exactly. Bisection inverts it.
+    """
+    if not df or df <= 0 or not 0 < p < 1:
         return float("nan")
-    lo, hi = -1e3, 1e3
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        if _t_cdf(mid, df) < p:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2
+    if p < 0.5:
+        return -t_ppf_py(1 - p, df)
+    constant = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
+    low, high = 0.0, math.pi / 2 if df < 30 else math.atan(40 / math.sqrt(df))
+    for _ in range(60):
+        angle = (low + high) / 2
+        inside = constant * angle / 2 * float(np.cos(angle / 2 * (_NODES + 1)) ** (df - 1) @ _WEIGHTS)
+        low, high = (angle, high) if inside < p - 0.5 else (low, angle)
+    return math.sqrt(df) * math.tan(low)
 
 
 def t_ppf(p: float, df: Column) -> Column:

@@ -7,14 +7,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-from ..functions.stats import norm_ppf_py
 from .ranks import percentile_columns, smallest_per_group, null_safe_join
 from .relational import share_of_total
 
 METRICS = ["retention_1", "retention_7", "mean", "median", "p75", "p95"]
-_TWO53 = float(2 ** 53)
 
 
 def arm_summary(df: DataFrame, arm: str, metric: str) -> DataFrame:
@@ -47,11 +44,6 @@ def milestone_reach(df: DataFrame, arm: str, metric: str, thresholds) -> DataFra
                        (100.0 * F.col("_x.reached") / F.col("_rows")).alias("pct"))
 
 
-def uniform_hash(*cols: Column) -> Column:
-    """Deterministic uniform in (0, 1) from a hash of the given columns (partitioning-independent)."""
-    return (F.pmod(F.xxhash64(*cols), F.lit(2 ** 53)).cast("double") + 0.5) / _TWO53
-
-
 def sample_per_group(df: DataFrame, by: str, n: int, seed: int, position_cols=("_file", "_row")) -> DataFrame:
     """Exactly ``min(n, rows)`` rows per group without replacement, chosen by a seeded hash.
 
@@ -64,41 +56,13 @@ def sample_per_group(df: DataFrame, by: str, n: int, seed: int, position_cols=("
     return picked.drop("_h")
 
 
-def _norm_ppf_np(u: np.ndarray) -> np.ndarray:
-    return np.array([norm_ppf_py(float(x)) for x in u]) if len(u) else u
-
-
-def poisson_from_uniform(u: np.ndarray, lam: np.ndarray) -> np.ndarray:
-    """Poisson(lam) draws by inverting the CDF at ``u`` (normal approximation above lam 60)."""
-    u = np.asarray(u, dtype=float)
-    lam = np.asarray(lam, dtype=float)
-    out = np.zeros(len(u), dtype=np.int64)
-    small = lam <= 60
-    if small.any():
-        lm, uu = lam[small], u[small]
-        p = np.exp(-lm)
-        cdf = p.copy()
-        k = np.zeros(len(lm), dtype=np.int64)
-        active = uu > cdf
-        i = 0
-        while active.any() and i < 400:
-            i += 1
-            p = p * lm / i
-            cdf = cdf + p
-            k = np.where(active, i, k)
-            active = active & (uu > cdf)
-        out[small] = k
-    big = ~small
-    if big.any():
-        lm = lam[big]
-        z = _norm_ppf_np(u[big])
-        out[big] = np.maximum(0, np.floor(lm + np.sqrt(lm) * z + 0.5)).astype(np.int64)
-    return out
-
-
-@pandas_udf(T.LongType())
-def _poisson_udf(u: pd.Series, lam: pd.Series) -> pd.Series:
-    return pd.Series(poisson_from_uniform(u.to_numpy(), lam.to_numpy()))
+def poisson_weights(count: Column, key: Column, seed: int, first: int, replicates: int) -> Column:
+    """Array of one Poisson(count) draw per replicate; the same key and seed always give the same draws."""
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def draw(counts: pd.Series, keys: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng([seed, first, k]).poisson(c, replicates) for c, k in zip(counts, keys)], dtype=object)
+
+    return draw(count, F.pmod(key, F.lit(2 ** 62)))
 
 
 def resample_replicates(df: DataFrame, arm: str, metric: str, flags=("retention_1", "retention_7"),
@@ -121,9 +85,9 @@ def resample_replicates(df: DataFrame, arm: str, metric: str, flags=("retention_
     fl = {f: F.coalesce(F.col(f), F.lit(False)).cast("int") for f in flags}
     if method == "poisson":
         combos = df.groupBy(arm, metric, *[fl[f].alias(f) for f in flags]).agg(F.count(F.lit(1)).alias("_c"))
-        draws = combos.withColumn("replicate", reps)
-        u = uniform_hash(F.lit(seed), F.col("replicate"), F.col(arm), F.col(metric), *[F.col(f) for f in flags])
-        draws = draws.withColumn("_w", _poisson_udf(u, F.col("_c").cast("double"))).where(F.col("_w") > 0)
+        weights = poisson_weights(F.col("_c"), F.xxhash64(arm, metric, *flags), seed, first_replicate, iterations)
+        draws = combos.select(arm, metric, *flags, F.posexplode(weights).alias("_at", "_w")).where(F.col("_w") > 0)
+        draws = draws.withColumn("replicate", F.col("_at") + first_replicate)
     elif method == "subsample":
         rows = df.select(arm, metric, *[fl[f].alias(f) for f in flags], *position_cols).withColumn("replicate", reps)
         rows = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col("replicate"), *[F.col(c) for c in position_cols]))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
@@ -34,13 +34,27 @@ def _hot(c):
     return f"{c}__hot"
 
 
+class BaseLevelIndexer(StringIndexer):
+    """Indexer whose last index stands for the first level and for unseen and null values.
+
+    An encoder that drops the last index makes all of these zeros, so that the indicators of a
+    category never add up to the intercept. The encoder needs two indices, so a column with one level keeps
+    it, as a constant that gets no weight.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        levels = super()._fit(dataset).labelsArray
+        return PipelineModel([StringIndexerModel.from_labels(list(x)[1:] or [*x, ""][:1], before, after, "keep")
+                              for x, before, after in zip(levels, self.getInputCols(), self.getOutputCols())])
+
+
 def prep_stages(cats, nums, one_hot: bool, scale: bool):
-    """Indexer (+ one-hot) for categories, assembler, optional standard scaler; output ``features``."""
-    stages = [StringIndexer(inputCols=list(cats), outputCols=[_idx(c) for c in cats], handleInvalid="keep",
-                            stringOrderType="alphabetAsc")] if cats else []
+    """Indexer (+ one-hot without the first level) for categories, assembler, optional standard scaler; output ``features``."""
+    indexer = BaseLevelIndexer if one_hot else StringIndexer
+    stages = [indexer(inputCols=list(cats), outputCols=[_idx(c) for c in cats], handleInvalid="keep",
+                      stringOrderType="alphabetAsc")] if cats else []
     if cats and one_hot:
-        stages.append(OneHotEncoder(inputCols=[_idx(c) for c in cats], outputCols=[_hot(c) for c in cats],
-                                    handleInvalid="keep", dropLast=True))
+        stages.append(OneHotEncoder(inputCols=[_idx(c) for c in cats], outputCols=[_hot(c) for c in cats], dropLast=True))
     cat_cols = [(_hot(c) if one_hot else _idx(c)) for c in cats]
     out = "raw_features" if scale else "features"
     stages.append(VectorAssembler(inputCols=cat_cols + list(nums), outputCol=out, handleInvalid="keep"))
