@@ -1,15 +1,17 @@
 """Find benchmark items in documents, allowing for a few changed, added or missing words.
 
 A random walk over the words of a window, which sometimes repeats a word before it goes on, turns edits into
-differences at fixed places (the CGK embedding). Windows that agree at a random sample of places are candidates;
-several walks and samples, and several windows in each item, bring the recall up. An exact edit distance decides.
+differences at fixed places (the CGK embedding). Windows that agree at a random sample of places are candidates.
+Windows start at every word of items and documents, and there are as many walks as it takes to find nearly all
+items with as many edits as are allowed. An exact edit distance decides.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cache, reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 from spark_insights.llm.common import once_per_process, read_documents
 from spark_insights.llm.repeats import mix, word_hashes
 
-#: Walks, steps of each, places sampled from it, and words between the windows of a document.
-WALKS, STEPS, SAMPLED, STRIDE = 6, 16, 8, 4
+#: Share of the items with all allowed edits that must become candidates.
+RECALL = 0.999
+#: Steps of a walk, places sampled from it, and different words that these must hold to tell an item from chance.
+STEPS, SAMPLED, DIFFERENT = 10, 4, 3
 #: Items whose index is sent to all workers at once; more items take more passes.
 ITEMS_PER_PASS = 20_000
 #: Texts whose windows are embedded together.
@@ -30,19 +34,53 @@ LEAST_WORDS = 12
 LEAK = "array<struct<item:int,start:int,edits:int>>"
 
 
-def embedded(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each walk, a hash of the sampled places of the windows at ``starts``."""
+def embedded(words: np.ndarray, walk: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A hash of the sampled places of the window at each word, and these places."""
     padded = np.r_[words, np.zeros(STEPS, np.uint64)]
-    bits = mix(padded, padded)
-    for walk in range(WALKS):
-        sampled = set(np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False).tolist())
-        moves = bits >> np.uint64(8 * walk)
-        at, seen = starts.copy(), []
-        for step in range(max(sampled) + 1):
-            if step in sampled:
-                seen.append(padded[at])
-            at += ((moves[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        yield reduce(mix, seen, np.full(len(starts), walk, np.uint64))
+    moves = mix(padded, padded, walk + 1).astype(np.uint16)
+    sampled = set(np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False).tolist())
+    at, places = np.arange(len(words)), []
+    for step in range(max(sampled) + 1):
+        if step in sampled:
+            places.append(at)
+        at = at + ((moves[at] >> np.uint16(step)) & np.uint16(1))
+    return reduce(mix, (padded[p] for p in places), np.full(len(words), walk, np.uint64)), places
+
+
+def item_windows(words: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and starts of the windows that lie inside the item and sample enough different words."""
+    hashes, places = embedded(words, walk)
+    different = 1 + sum((a != b).astype(int) for a, b in zip(places, places[1:]))
+    starts = np.flatnonzero((different >= DIFFERENT) & (places[-1] < len(words)))
+    return hashes[starts], starts
+
+
+def edited(words: list[int], edits: int, rng: np.random.Generator) -> list[int]:
+    """The words with some of them replaced, removed or preceded by a new one."""
+    out = [[w] for w in words]
+    for place, kind in zip(rng.permutation(len(words))[:edits].tolist(), rng.integers(3, size=edits).tolist()):
+        new = int(rng.integers(1 << 62))
+        out[place] = [[new], [], [new, words[place]]][kind]
+    return [w for part in out for w in part]
+
+
+@cache
+def walks_needed(allowed: float) -> int:
+    """Walks that find the wanted share of random items when these have all allowed edits at random places.
+
+    The items have the length at which this is hardest: the shortest of those with the largest share of edits.
+    """
+    size = max(range(LEAST_WORDS, 3 * LEAST_WORDS), key=lambda n: int(allowed * n) / n)
+    rng = np.random.default_rng(0)
+    items = rng.integers(1 << 62, size=(5000, size)).astype(np.uint64)
+    copies = [np.array(edited(i.tolist(), int(allowed * size), rng), np.uint64) for i in items]
+    missed = np.arange(len(items))
+    for walk in count():
+        missed = np.array([n for n in missed if not np.isin(item_windows(items[n], walk)[0], embedded(copies[n], walk)[0]).any()], int)
+        if len(missed) <= (1 - RECALL) * len(items):
+            return walk + 1
+        if walk == 99:
+            raise ValueError(f"items with {allowed:.0%} of their words edited cannot be told from chance")
 
 
 def edits_within(item: list[int], words: list[int]) -> tuple[int, int]:
@@ -60,54 +98,58 @@ def edits_within(item: list[int], words: list[int]) -> tuple[int, int]:
 class ItemIndex:
     """All windows of all items by their embedding."""
 
-    def __init__(self, texts: list[str], allowed: float):
-        hashes, self.allowed = [word_hashes(t.lower()) for t in texts], allowed
+    def __init__(self, texts: list[str], allowed: float, walks: int):
+        hashes, self.allowed, self.walks = [word_hashes(t.lower()) for t in texts], allowed, walks
         self.items, self.different = [h.tolist() for h in hashes], [set(h.tolist()) for h in hashes]
-        found = []
+        found = [np.zeros((0, 3), "u8")]
         for n, words in enumerate(hashes):
-            starts = np.arange(len(words))
-            found += [np.c_[h, np.full(len(words), n, "u8"), starts.astype("u8")] for h in embedded(words, starts)]
-        table = np.concatenate(found) if found else np.zeros((0, 3), "u8")
+            for windows, starts in (item_windows(words, walk) for walk in range(walks)):
+                found.append(np.c_[windows, np.full(len(starts), n, "u8"), starts.astype("u8")])
+        table = np.concatenate(found)
         table = table[np.argsort(table[:, 0], kind="stable")]
         self.hashes, self.item, self.offset = table[:, 0].copy(), table[:, 1].astype("i8"), table[:, 2].astype("i8")
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self.hashes & np.uint64((1 << 22) - 1)] = True
+        self.maybe = np.zeros(1 << 24, bool)
+        self.maybe[self.hashes & np.uint64((1 << 24) - 1)] = True
 
     def search(self, texts: list[str | None]) -> Iterator[list[dict]]:
         """For each text, the best place of each item that it holds with at most the allowed share of edits."""
         all_words = [word_hashes((t or "").lower()) for t in texts]
         sizes = np.array([len(w) + STEPS for w in all_words])  # no window reaches into the next text
         begins = np.cumsum(sizes) - sizes
-        starts = np.concatenate([np.arange(b, b + len(w), STRIDE) for b, w in zip(begins, all_words)])
         apart = np.concatenate([x for w in all_words for x in (w, np.zeros(STEPS, np.uint64))])
         places: dict[int, set[tuple[int, int]]] = {}
-        for hashes in embedded(apart, starts):
-            hit = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 22) - 1)])
+        for walk in range(self.walks):
+            hashes, _ = embedded(apart, walk)
+            hit = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 24) - 1)])
             first, last = (np.searchsorted(self.hashes, hashes[hit], side) for side in ("left", "right"))
-            text = np.searchsorted(begins, starts[hit], side="right") - 1
-            for t, start, a, b in zip(text.tolist(), (starts[hit] - begins[text]).tolist(), first.tolist(), last.tolist()):
+            hit, first, last = (x[first < last] for x in (hit, first, last))
+            text = np.searchsorted(begins, hit, side="right") - 1
+            for t, start, a, b in zip(text.tolist(), (hit - begins[text]).tolist(), first.tolist(), last.tolist()):
                 places.setdefault(t, set()).update(zip(self.item[a:b].tolist(), (start - self.offset[a:b]).tolist()))
         for t, words in enumerate(all_words):
             yield self._verified(words, places[t]) if t in places else []
 
     def _verified(self, words: np.ndarray, places: set[tuple[int, int]]) -> list[dict]:
-        best: dict[int, tuple[int, int]] = {}
+        near: list[list[int]] = []  # item, first and last start of places so close that one comparison covers them
         for n, start in sorted(places):
+            if near and near[-1][0] == n and start - near[-1][2] <= int(self.allowed * len(self.items[n])):
+                near[-1][2] = start
+            else:
+                near.append([n, start, start])
+        best: dict[int, tuple[int, int]] = {}
+        for n, first, last in near:
             item = self.items[n]
             most = int(self.allowed * len(item))
             if best.get(n, (most + 1, 0))[0] == 0:
                 continue
-            begin = max(0, start - most)
-            near = words[begin:max(0, start + len(item) + most)].tolist()
-            if len(self.different[n].intersection(near)) < len(self.different[n]) - most:
+            begin = max(0, first - most)
+            stretch = words[begin:max(0, last + len(item) + most)].tolist()
+            if len(self.different[n].intersection(stretch)) < len(self.different[n]) - most:
                 continue  # each edit takes away one of the item's different words at most
-            if words[max(0, start):][:len(item)].tolist() == item:
-                edits, at = 0, max(0, start)
-            else:
-                edits, at = edits_within(item, near)
-                at += begin
+            exact = next((i for i in range(len(stretch) - len(item) + 1) if stretch[i:i + len(item)] == item), None)
+            edits, at = edits_within(item, stretch) if exact is None else (0, exact)
             if edits <= most:
-                best[n] = min(best.get(n, (edits, at)), (edits, at))
+                best[n] = min(best.get(n, (edits, begin + at)), (edits, begin + at))
         return [{"item": n, "start": at, "edits": edits} for n, (edits, at) in best.items()]
 
 
@@ -123,11 +165,11 @@ def _searches(items: DataFrame, allowed: float, item_id: str, item_text: str) ->
 
 
 def _search(texts: list[str], allowed: float) -> Callable[[Column], Column]:
-    key = uuid.uuid4().hex
+    key, walks = uuid.uuid4().hex, walks_needed(allowed)
 
     @F.pandas_udf(LEAK)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = once_per_process(key, lambda: ItemIndex(texts, allowed))
+        index = once_per_process(key, lambda: ItemIndex(texts, allowed, walks))
         for batch in batches:
             yield pd.Series([leaks for i in range(0, len(batch), TEXTS_AT_ONCE)
                              for leaks in index.search(batch.iloc[i:i + TEXTS_AT_ONCE].tolist())], dtype=object)
@@ -139,7 +181,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, allowed: float = 0.2, text: st
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold a benchmark item with edits in at most ``allowed`` of its words.
 
-    Words are separated by ASCII white space and compared in lower case.
+    Words are separated by ASCII white space and compared in lower case. About 1 in 1,000 items with all allowed
+    edits may be missed, and fewer of those with fewer edits.
 
     Returns one row per document and item: ``row`` (the document as a struct), ``item_id``, ``start`` (the first
     matching word's number) and ``edits``. Items without text and those of under 12 words, which are too

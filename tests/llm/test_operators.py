@@ -129,6 +129,22 @@ def test_leaks_with_edits(spark, odd_docs):
     assert decontamination.drop_leaks(odd_docs, items).count() == odd_docs.count()
 
 
+@pytest.mark.parametrize("kind", ["replaced", "added", "missing"])
+def test_items_with_all_allowed_edits_are_found(kind):
+    rng = random.Random(7)
+    # made-up words; a fifth of each item's words is edited, evenly spread or at random places
+    items = [[f"w{n}x{j}" for j in range(size)] for n, size in enumerate([15, 20, 30, 45, 60] * 80)]
+    texts = []
+    for n, words in enumerate(items):
+        edits = len(words) // 5
+        places = set(range(2, len(words), 5) if n % 2 else rng.sample(range(1, len(words) - 1), edits))
+        new = {"replaced": lambda w: ["new" + w], "added": lambda w: ["new" + w, w], "missing": lambda w: []}[kind]
+        texts.append(" ".join(["before"] * (n % 7) + [x for j, w in enumerate(words) for x in (new(w) if j in places else [w])] + ["after"] * 9))
+    index = decontamination.ItemIndex([" ".join(w) for w in items], 0.2, decontamination.walks_needed(0.2))
+    found = [[leak["item"] for leak in leaks] == [n] for n, leaks in enumerate(index.search(texts))]
+    assert sum(found) >= 0.99 * len(found)
+
+
 def test_languages_held_out(spark, tokenizer_dir):
     words = {"en": "the house and with this from", "de": "das haus und mit dieser von", "fr": "la maison et avec cette pour"}
     pick = random.Random(4)
