@@ -3,7 +3,7 @@
 A random walk over the words of a window, which sometimes repeats a word before it goes on, turns edits into
 differences at fixed places (the CGK embedding). Windows that agree at a random sample of places are candidates.
 Windows start at every word of items and documents, and there are as many walks as it takes to find nearly all
-items with as many edits as are allowed. An exact edit distance decides.
+items with as many edits as are allowed. An exact edit distance decides. Short items are found by their whole word sequence.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_insights.llm.common import once_per_process, read_documents
-from spark_insights.llm.repeats import mix, word_hashes
+from spark_insights.llm.repeats import doubled, mix, word_hashes
 
 #: Share of the items with all allowed edits that must become candidates.
 RECALL = 0.999
@@ -29,7 +29,7 @@ STEPS, SAMPLED, DIFFERENT = 10, 4, 3
 ITEMS_PER_PASS = 20_000
 #: Texts whose windows are embedded together.
 TEXTS_AT_ONCE = 200
-#: Shorter items are left out.
+#: Shorter items are found without edits only.
 LEAST_WORDS = 12
 LEAK = "array<struct<item:int,start:int,edits:int>>"
 
@@ -96,15 +96,19 @@ def edits_within(item: list[int], words: list[int]) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """All windows of all items by their embedding."""
+    """All windows of all items by their embedding, and items too short or too uniform for that by their whole text."""
 
     def __init__(self, texts: list[str], allowed: float, walks: int):
-        hashes, self.allowed, self.walks = [word_hashes(t.lower()) for t in texts], allowed, walks
+        hashes, self.walks = [word_hashes(t.lower()) for t in texts], walks
+        self.most = [int(allowed * len(h)) if len(h) >= LEAST_WORDS else 0 for h in hashes]
         self.items, self.different = [h.tolist() for h in hashes], [set(h.tolist()) for h in hashes]
         found = [np.zeros((0, 3), "u8")]
+        self.whole: dict[int, dict[int, list[int]]] = {}  # length, hash of all words, items
         for n, words in enumerate(hashes):
-            for windows, starts in (item_windows(words, walk) for walk in range(walks)):
-                found.append(np.c_[windows, np.full(len(starts), n, "u8"), starts.astype("u8")])
+            windows = [item_windows(words, walk) for walk in range(walks)] if len(words) >= LEAST_WORDS else []
+            found += [np.c_[h, np.full(len(starts), n, "u8"), starts.astype("u8")] for h, starts in windows]
+            if len(words) and not any(len(starts) for _, starts in windows):
+                self.whole.setdefault(len(words), {}).setdefault(int(doubled(words, 1, len(words))[0]), []).append(n)
         table = np.concatenate(found)
         table = table[np.argsort(table[:, 0], kind="stable")]
         self.hashes, self.item, self.offset = table[:, 0].copy(), table[:, 1].astype("i8"), table[:, 2].astype("i8")
@@ -126,20 +130,27 @@ class ItemIndex:
             text = np.searchsorted(begins, hit, side="right") - 1
             for t, start, a, b in zip(text.tolist(), (hit - begins[text]).tolist(), first.tolist(), last.tolist()):
                 places.setdefault(t, set()).update(zip(self.item[a:b].tolist(), (start - self.offset[a:b]).tolist()))
+        for size, items in self.whole.items():
+            if size > len(apart):
+                continue
+            hashes = doubled(apart, 1, size)
+            hit = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))
+            text = np.searchsorted(begins, hit, side="right") - 1
+            for t, start, h in zip(text.tolist(), (hit - begins[text]).tolist(), hashes[hit].tolist()):
+                places.setdefault(t, set()).update((n, start) for n in items[h])
         for t, words in enumerate(all_words):
             yield self._verified(words, places[t]) if t in places else []
 
     def _verified(self, words: np.ndarray, places: set[tuple[int, int]]) -> list[dict]:
         near: list[list[int]] = []  # item, first and last start of places so close that one comparison covers them
         for n, start in sorted(places):
-            if near and near[-1][0] == n and start - near[-1][2] <= int(self.allowed * len(self.items[n])):
+            if near and near[-1][0] == n and start - near[-1][2] <= self.most[n]:
                 near[-1][2] = start
             else:
                 near.append([n, start, start])
         best: dict[int, tuple[int, int]] = {}
         for n, first, last in near:
-            item = self.items[n]
-            most = int(self.allowed * len(item))
+            item, most = self.items[n], self.most[n]
             if best.get(n, (most + 1, 0))[0] == 0:
                 continue
             begin = max(0, first - most)
@@ -160,7 +171,7 @@ def _searches(items: DataFrame, allowed: float, item_id: str, item_text: str) ->
     id_type = usable.schema["item_id"].dataType.simpleString()
     for number in range(passes):
         part = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        part = [r for r in part if len(r["text"].encode().split()) >= LEAST_WORDS]
+        part = [r for r in part if r["text"].encode().split()]
         yield _search([r["text"] for r in part], allowed), F.array(*(F.lit(r["item_id"]) for r in part)).cast(f"array<{id_type}>")
 
 
@@ -185,8 +196,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, allowed: float = 0.2, text: st
     edits may be missed, and fewer of those with fewer edits.
 
     Returns one row per document and item: ``row`` (the document as a struct), ``item_id``, ``start`` (the first
-    matching word's number) and ``edits``. Items without text and those of under 12 words, which are too
-    short to tell a leak from chance, are never found; nor is anything in null or empty texts. Repeated
+    matching word's number) and ``edits``. Items of under 12 words are too short to tell an edited copy from chance,
+    so only exact copies of them are found. Items without words are never found; nor is anything in null or empty texts. Repeated
     items are all reported. The items are indexed in passes of about 20,000, so that their index always fits a worker.
     """
     return reduce(DataFrame.unionByName, [

@@ -145,6 +145,15 @@ def test_items_with_all_allowed_edits_are_found(kind):
     assert sum(found) >= 0.99 * len(found)
 
 
+def test_short_items_are_found_whole(spark):
+    # made-up questions; the last item repeats one word
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "one two three four five six"), (3, "la " * 14), (4, " ")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so who  WROTE it? they did"), (2, "one two three four six five"), (3, "la " * 15), (4, "who wrote"), (5, "it?"),
+                                  (6, "one two three four five six")], "doc_id long, text string")
+    leaks = decontamination.find_leaks(docs, items).select("row.doc_id", "item_id", "start", "edits").collect()
+    assert sorted(map(tuple, leaks)) == [(1, 1, 1, 0), (3, 3, 0, 0), (6, 2, 0, 0)]
+
+
 def test_languages_held_out(spark, tokenizer_dir):
     words = {"en": "the house and with this from", "de": "das haus und mit dieser von", "fr": "la maison et avec cette pour"}
     pick = random.Random(4)
