@@ -1,4 +1,4 @@
-"""Campaign, viewing, content and category reports built on the web-service, adverts and listings tables.
+"""Campaign, viewing, content and category reports built on the ad log, web-service, adverts and listings tables.
 
 These reports follow analyses that name their metrics but leave the
 formulas open; the definitions used here are stated in each docstring.
@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import elapsed_seconds
 from ..functions.text import normalize_name
 from ..operators import cleaning as cl
-from ..operators import cohorts
 from ..operators.profiling import correlation
 from ..operators.ranks import exact_percentiles, null_safe_join, smallest_per_group
 from ..sources.tables import read_table
 
-BOUNCE_SECONDS = 60
 TOP_K = 3
 TOP_BRANDS = 5
 
@@ -27,42 +25,47 @@ def _visits(spark, base_dir):
 
 
 def campaign_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per acquisition channel (campaign): spend, traffic, conversion and return on marketing.
-
-    sessions and visitors count all visits on the channel; bounce_rate is the
-    share of sessions with a valid duration under 60 seconds. New users are
-    those whose first visit came through the channel; buyers are new users
-    with a purchase; orders and revenue are those buyers' purchases.
-    cpa = spend / new users, cpo = spend / orders, ad_share = spend / revenue,
-    romi = (revenue - spend) / spend, order_conversion = buyers / new users.
-    Reads purchases besides visits and costs, since orders and revenue live there.
+    """Per campaign: advert totals, shop goals, their rates and costs, and the return on spend.
+
+    Rows with the same entry_id count once and rows without a campaign are left
+    out. Rates are ratios of the campaign's totals, null where the divisor is 0.
     """
-    visits = _visits(spark, base_dir)
-    purchases = read_table(spark, base_dir, "purchases").distinct()
-    costs = read_table(spark, base_dir, "costs")
-    dur = elapsed_seconds("session_start", "session_end")
-    traffic = visits.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("visitors"),
-        F.avg(F.when(dur.isNotNull() & (dur >= 0), (dur < BOUNCE_SECONDS).cast("double"))).alias("bounce_rate"))
-    prof = cohorts.user_profiles(visits, purchases, costs)
-    per_user = purchases.groupBy("user_id").agg(F.count(F.lit(1)).alias("_orders"),
-                                                F.sum(F.col("revenue").cast("double")).alias("_revenue"))
-    acquired = (prof.join(per_user, "user_id", "left")
-                    .groupBy("channel").agg(F.count(F.lit(1)).alias("new_users"),
-                                            F.count(F.col("_orders")).alias("buyers"),
-                                            F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders"),
-                                            F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("revenue")))
-    spend = costs.groupBy("channel").agg(F.sum(F.col("costs").cast("double")).alias("spend"))
-    out = null_safe_join(null_safe_join(traffic, acquired, ["channel"], "left"), spend, ["channel"], "left")
-    out = out.withColumn("spend", F.coalesce(F.col("spend"), F.lit(0.0)))
-    s, r = F.col("spend"), F.col("revenue")
-    return out.select(
-        "channel", "spend", "sessions", "visitors", "bounce_rate", "new_users", "buyers", "orders", "revenue",
-        F.try_divide(F.col("buyers").cast("double"), F.col("new_users")).alias("order_conversion"),
-        F.when(s > 0, F.try_divide(s, F.col("new_users"))).alias("cpa"),
-        F.when(s > 0, F.try_divide(s, F.col("orders"))).alias("cpo"),
-        F.when(s > 0, F.try_divide(s, r)).alias("ad_share"),
-        F.when(s > 0, (r - s) / s).alias("romi"))
+    log = read_table(spark, base_dir, "ad_log").where(F.col("campaign_id").isNotNull()).dropDuplicates(["entry_id"])
+
+    def total(column, action):
+        return F.coalesce(F.sum(F.when(F.col("action") == action, F.col(column))), F.lit(0))
+
+    totals = log.groupBy("campaign_id").agg(
+        F.min("campaign_name").alias("campaign_name"),
+        total("impressions", "ads").alias("impressions"), total("clicks", "ads").alias("clicks"),
+        F.count_if(F.col("action") == "cart").alias("carts"), F.count_if(F.col("action") == "order").alias("orders"),
+        total("spend", "ads").cast("decimal(18,2)").alias("spend"),
+        total("revenue", "order").cast("decimal(18,2)").alias("revenue"))
+
+    def ratio(top, bottom):
+        return F.try_divide(F.col(top).cast("double"), F.col(bottom).cast("double"))
+
+    return totals.select(
+        "*", ratio("clicks", "impressions").alias("ctr"), ratio("carts", "clicks").alias("cart_rate"),
+        ratio("orders", "carts").alias("order_rate"), ratio("spend", "carts").alias("cpa"),
+        ratio("spend", "orders").alias("cpo"), ratio("spend", "revenue").alias("ad_share"),
+        F.try_divide((F.col("revenue") - F.col("spend")).cast("double"), F.col("spend").cast("double")).alias("romi"))
+
+
+CAMPAIGN_KPIS_SQL = """
+WITH l AS (SELECT DISTINCT ON (entry_id) * FROM ad_log WHERE campaign_id IS NOT NULL),
+t AS (SELECT campaign_id, min(campaign_name) AS campaign_name,
+        coalesce(sum(impressions) FILTER (WHERE action = 'ads'), 0) AS impressions,
+        coalesce(sum(clicks) FILTER (WHERE action = 'ads'), 0) AS clicks,
+        count(*) FILTER (WHERE action = 'cart') AS carts, count(*) FILTER (WHERE action = 'order') AS orders,
+        coalesce(sum(spend) FILTER (WHERE action = 'ads'), 0) AS spend,
+        coalesce(sum(revenue) FILTER (WHERE action = 'order'), 0) AS revenue
+      FROM l GROUP BY campaign_id)
+SELECT *, clicks::DOUBLE / nullif(impressions, 0) AS ctr, carts::DOUBLE / nullif(clicks, 0) AS cart_rate,
+  orders::DOUBLE / nullif(carts, 0) AS order_rate, spend::DOUBLE / nullif(carts, 0) AS cpa,
+  spend::DOUBLE / nullif(orders, 0) AS cpo, spend::DOUBLE / nullif(revenue, 0)::DOUBLE AS ad_share,
+  (revenue - spend)::DOUBLE / nullif(spend, 0)::DOUBLE AS romi
+FROM t"""
 
 
 def watch_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,6 +51,16 @@ SCHEMAS = {
                         ("l_returnflag", S), ("l_linestatus", S), ("l_shipdate", TS)),
     "customer": _schema(("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", D),
                         ("c_mktsegment", S)),
+    "ad_log": _schema(("entry_id", L), ("entry_time", TS), ("action", S), ("campaign_id", L), ("campaign_name", S),
+                      ("impressions", L), ("clicks", L), ("spend", MONEY), ("revenue", MONEY)),
+    "talks": _schema(("talk_id", L), ("title", S), ("film_date", DT), ("duration", I), ("views", L), ("main_tag", S),
+                     ("speaker_id", L), ("laughter_count", I), ("applause_count", I), ("language", S), ("event_id", L),
+                     ("rating", D), ("event", S), ("country", S), ("speaker_name", S), ("speaker_occupation", S)),
+    "venues": _schema(("venue_id", L), ("name", S), ("category", S), ("address", S), ("district", S), ("hours", S),
+                      ("lat", D), ("lng", D), ("rating", D), ("avg_bill", S), ("chain", I), ("seats", I)),
+    "herd": _schema(("cow_id", L), ("milk_yield", I), ("feed_units", S), ("raw_protein", I), ("sugar_protein", S),
+                    ("breed", S), ("pasture", S), ("sire_breed", S), ("sire_name", S), ("fat", S), ("protein", S),
+                    ("taste", S), ("age", S)),
 }
 
 # JSON payloads of the game event log; every scalar arrives as text.
