@@ -41,10 +41,12 @@ def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, key:
 
     The table is split into ``buckets`` by a hash of the key, and a merge
     rewrites only the buckets that its rows fall into. A log gets one line per
-    merge, written after the data: where each bucket lies now, and how many
-    rows each batch had. A stopped merge leaves no line and is done again; a
-    batch whose row count has changed since, because of late rows, is merged
-    again; a rerun without new rows changes nothing.
+    merge, written after the data: where each bucket lies now, and the number
+    and a checksum of each batch's rows. A stopped merge leaves no line and is
+    done again; a batch with late, corrected or replaced rows is merged again,
+    and its earlier rows are dropped; a rerun without changes writes nothing.
+    If a dropped row was the winner of its key, the next best comes from
+    ``source``, so that should still hold the batches of such keys.
 
     ``winner_order`` lists sort expressions: among rows sharing ``key`` the
     greatest struct of them wins. It is computed with an aggregate, so a hot
@@ -55,8 +57,10 @@ def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, key:
     last = max(merges, key=lambda m: m["number"], default={"number": 0, "batches": {}, "buckets": {}})
 
     batch = F.coalesce(F.col(batch_col).cast("string"), F.lit(""))
-    sizes = {r["batch"]: r["count"] for r in source.groupBy(batch.alias("batch")).count().collect()}
-    changed = [b for b, n in sizes.items() if last["batches"].get(b) != n]
+    row_hash = F.xxhash64(*source.columns, *(F.col(c).isNull() for c in source.columns))  # nulls alone leave a hash as it is
+    found = source.groupBy(batch.alias("batch")).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("hash"))
+    contents = {r["batch"]: [r["rows"], str(r["hash"])] for r in found.collect()}
+    changed = [b for b, c in contents.items() if last["batches"].get(b) != c]
 
     def read(places: dict[str, str]) -> DataFrame:
         folders = [f"{place}/_bucket={bucket}" for bucket, place in places.items()]
@@ -64,16 +68,19 @@ def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, key:
 
     if changed:
         bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket")
-        incoming = source.where(batch.isin(changed))
-        touched = {str(r["_bucket"]) for r in incoming.select(bucket).distinct().collect()}
-        merged = incoming.unionByName(read({b: p for b, p in last["buckets"].items() if b in touched}))
+        outdated = read(last["buckets"]) if any(b in last["batches"] for b in changed) else source.limit(0)
+        affected = source.where(batch.isin(changed)).select(bucket).union(outdated.where(batch.isin(changed)).select(bucket))
+        touched = {str(r["_bucket"]) for r in affected.distinct().collect()}
+        kept = read({b: p for b, p in last["buckets"].items() if b in touched}).where(~batch.isin(changed))
+        merged = source.where(bucket.isin([int(b) for b in touched])).unionByName(kept)
         order = [c.alias(f"_o{i}") for i, c in enumerate(winner_order)]
         best = (merged.groupBy(key)
                       .agg(F.max(F.struct(*order, F.struct(*source.columns).alias("_row"))).alias("_w"))
                       .select("_w._row.*"))
         place = f"{table_dir}/data-{uuid.uuid4().hex[:12]}"
         best.select("*", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(place)
-        last = {"number": last["number"] + 1, "batches": {**last["batches"], **sizes},
-                "buckets": {**last["buckets"], **dict.fromkeys(touched, place)}}
+        written = {str(r["_bucket"]) for r in spark.read.parquet(place).select("_bucket").distinct().collect()}
+        buckets_now = {b: p for b, p in last["buckets"].items() if b not in touched} | dict.fromkeys(written, place)
+        last = {"number": last["number"] + 1, "batches": {**last["batches"], **contents}, "buckets": buckets_now}
         spark.createDataFrame([(json.dumps(last),)], "value string").coalesce(1).write.mode("append").text(log)
     return read(last["buckets"])

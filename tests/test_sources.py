@@ -52,3 +52,15 @@ def test_upsert_takes_late_rows_and_rewrites_only_their_buckets(spark, tmp_path)
     (new,) = more - folders
     assert len(list((tmp_path / "table" / new).glob("_bucket=*"))) == 1
     assert merge(rows + [(100, "2024-01-03", 1), (101, "2024-01-03", 2)])[0] == {**late, 101: 2}
+
+
+def test_upsert_takes_corrected_and_replaced_rows(spark, tmp_path):
+    def merge(*data):
+        source = spark.createDataFrame(data, "id long, day string, amount int")
+        got = upsert_batches(spark, source, str(tmp_path / "table"), "id", "day", [F.col("day"), F.col("amount")])
+        return {r["id"]: r["amount"] for r in got.collect()}
+
+    assert merge((1, "a", 10), (2, "a", 20), (1, "b", 30)) == {1: 30, 2: 20}
+    assert merge((1, "a", 10), (2, "a", 5), (1, "b", 30)) == {1: 30, 2: 5}  # corrected to less
+    assert merge((1, "a", 10), (2, "a", 5), (3, "b", 7)) == {1: 10, 2: 5, 3: 7}  # replaced: the older row of 1 wins again
+    assert merge((1, "a", 10), (4, "a", 5), (3, "b", 7)) == {1: 10, 4: 5, 3: 7}  # nothing is left of 2
