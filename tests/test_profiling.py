@@ -1,13 +1,14 @@
 """Profiles without a SQL statement, checked against direct computations on small inputs."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from spark_insights.functions.stats import norm_ppf_py, t_ppf_py
+from spark_insights.functions.stats import t_ppf_py
 from spark_insights.operators import profiling as pr
 from spark_insights.plans import profiling
 
@@ -30,7 +31,7 @@ def test_qq_points_against_sorted_values(spark, data_root, dataset):
     t = pq.read_table(f"{data_root}/{dataset}/listings.parquet", columns=["last_price", "total_area"]).to_pandas()
     v = np.sort((t["last_price"] / t["total_area"]).dropna().to_numpy())
     n = len(v)
-    theo = np.array([norm_ppf_py((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
+    theo = np.array([NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
     slope, intercept = np.polyfit(theo, v, 1)
     got = profiling.qq_points(spark, f"{data_root}/{dataset}").orderBy("rank").toPandas()
     assert list(got["rank"]) == list(range(1, n + 1))
