@@ -87,8 +87,8 @@ def runs_of(hashes: np.ndarray, unit: Unit) -> tuple[np.ndarray, ...]:
 
 
 def key_of(row_id: Column, text: Column) -> Column:
-    """Equal only for rows with the same id, null or not, and the same text."""
-    return F.struct(row_id.alias("id"), F.hash(text).alias("text"))
+    """Equal only for rows with the same id, null or not, and the same text, told apart by a 128-bit hash."""
+    return F.struct(row_id.alias("id"), F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")).alias("text"))
 
 
 def _map_texts(texts: DataFrame, rows_of: Callable, schema: str, arrow: list[pa.Field]) -> DataFrame:

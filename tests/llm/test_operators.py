@@ -193,6 +193,22 @@ def test_shards_are_even_and_gapless(odd_docs):
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in found.groupby("shard"))
 
 
+def test_texts_with_one_id_stay_apart(spark):
+    # made-up texts without an id; two of them have the same 32-bit hash
+    text = F.concat(F.lit(" ".join(f"word{i}" for i in range(40)) + " "), "id")
+    pair = spark.range(300000).groupBy(F.hash(text)).agg(F.collect_list(text).alias("t")).filter("size(t) > 1").first().t[:2]
+    long = pair[1] + " ends" * 80
+    docs = spark.createDataFrame([(None, pair[0]), (None, pair[1]), (None, long), (3, "nothing else")], "doc_id long, text string")
+    texts = sorted([pair[0], pair[1], long, "nothing else"])
+    gone = {t: int(m.sum()) for t, m in zip(texts, covered([t.encode().split() for t in texts], 35))}
+    found = substring_dedup.drop_repeated_passages(docs).select("row.text", "n_removed").collect()
+    assert sorted((r.text, r.n_removed) for r in found) == sorted(gone.items())
+    gone = {t: int(m.sum()) for t, m in zip(texts, covered([t.encode() for t in texts], 200))}
+    found = suffix_dedup.drop_repeated_bytes(docs).select("row.text", "n_bytes", F.length("kept").alias("kept")).collect()
+    assert sorted((r.text, r.n_bytes - r.kept) for r in found) == sorted(gone.items())
+    assert near_duplicates.join_near_duplicates(docs).count() == 4
+
+
 @pytest.mark.parametrize("operator", [
     line_dedup.dedup_lines, substring_dedup.drop_repeated_passages, suffix_dedup.drop_repeated_bytes,
     near_duplicates.join_near_duplicates, sharding.shuffle_into_shards])
