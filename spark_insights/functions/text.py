@@ -46,15 +46,13 @@ def parse_decimal_comma(df: DataFrame, cols) -> DataFrame:
 
 
 def extract_street(c) -> Column:
-    """Second comma-separated field of an address, trimmed; null if absent."""
+    """Second comma-separated field of an address without outer space; null if absent or blank."""
     c = F.col(c) if isinstance(c, str) else c
-    return strip_ws(F.try_element_at(F.split(c, ","), F.lit(2)))
+    return F.nullif(strip_ws(F.try_element_at(F.split(c, ","), F.lit(2))), F.lit(""))
 
 
 def price_range_midpoint(c, prefix: str) -> Column:
-    """For text starting with ``prefix``: midpoint of ``a–b`` or the single number."""
+    """For text that starts with ``prefix`` in any letter case: the midpoint of its range ``a–b`` or its single number."""
     c = F.col(c) if isinstance(c, str) else c
-    body = F.regexp_replace(c, r"[^\d–\-]", " ")
-    lo = F.regexp_extract(body, r"(\d+)", 1).try_cast("double")
-    hi = F.regexp_extract(body, r"\d+\s*[–\-]\s*(\d+)", 1).try_cast("double")
-    return F.when(c.startswith(prefix), F.when(hi.isNotNull(), (lo + hi) / 2).otherwise(lo))
+    prices = F.regexp_extract_all(c, F.lit(r"(\d+)")).cast("array<double>")
+    return F.when(F.lower(c).startswith(prefix.lower()), (F.array_min(prices) + F.array_max(prices)) / 2)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import week_start
 from .ranks import null_safe_join
+from .relational import join_asof
 
 
 def dedupe_transactions(tx: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """One row per transaction id; repeated ids are copies of one payment."""
-    return tx.dropDuplicates([key])
+    """One row per transaction id with its first non-null values; repeated ids are copies of one payment."""
+    return tx.groupBy(key).agg(*(F.first(c, ignorenulls=True).alias(c) for c in tx.columns if c != key)).select(*tx.columns)
 
 
 def last_touch(users: DataFrame, touches: DataFrame, anchor: str = "user_start_date",
@@ -32,6 +33,14 @@ def last_touch(users: DataFrame, touches: DataFrame, anchor: str = "user_start_d
                  .withColumn("touch_date", F.col("_b.d")).withColumn("channel", F.col("_b.c")).drop("_b"))
 
 
+def attribute_payments(tx: DataFrame, touches: DataFrame) -> DataFrame:
+    """Each payment with its user's latest touch on or before the payment's date, the smallest channel of that date."""
+    per_day = touches.groupBy("user_id", "touch_date").agg(F.min("channel").alias("channel"))
+    return join_asof(dedupe_transactions(tx), per_day, "user_id", "event_date", "touch_date").select(
+        "transaction_id", "user_id", "event_date", "revenue", "touch_date", "channel",
+        F.datediff("event_date", "touch_date").alias("days_since_touch"))
+
+
 def session_days(sessions: DataFrame, ts: str = "session_start") -> DataFrame:
     """Distinct (user_id, day) pairs with a session."""
     return sessions.select("user_id", F.to_date(ts).alias("day")).distinct()
@@ -141,5 +150,5 @@ def join_dims(df: DataFrame, users: DataFrame, cols) -> DataFrame:
     return df.join(users.select("user_id", *cols), "user_id", "left")
 
 
-__all__ = ["dedupe_transactions", "last_touch", "session_days", "daily_revenue", "install_conversion",
+__all__ = ["attribute_payments", "dedupe_transactions", "last_touch", "session_days", "daily_revenue", "install_conversion",
            "weekly_retention", "weekly_revenue", "daily_kpis", "clean_platform", "join_dims", "null_safe_join"]

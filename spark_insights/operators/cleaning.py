@@ -66,6 +66,11 @@ def fill_group_median(df: DataFrame, cols, by: str) -> DataFrame:
     return out.select(*df.columns)
 
 
+def set_when_missing(df: DataFrame, conditions: dict[str, str], value) -> DataFrame:
+    """Set each column to ``value`` wherever the column it maps to is null, over any value it has."""
+    return df.withColumns({c: F.when(F.col(other).isNull(), value).otherwise(F.col(c)).cast(df.schema[c].dataType) for c, other in conditions.items()})
+
+
 def repair_decimal_shift(c: Column, shift_at: float = 15.0, factor: float = 10.0) -> Column:
     """Values at or above ``shift_at`` lost a decimal point: divide them by ``factor``."""
     return F.when(c >= shift_at, c / factor).otherwise(c)

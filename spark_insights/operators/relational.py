@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranks import null_safe_join
+from .ranks import materialize, null_safe_join
 
 
 def first_non_null_by_time(df: DataFrame, key, ts: str, cols) -> list[Column]:
@@ -44,18 +44,50 @@ def explode_dimensions(df: DataFrame, dims, name: str = "dimension", value: str
               .withColumn(name, F.col("_dv.d")).withColumn(value, F.col("_dv.v")).drop("_dv"))
 
 
-def join_asof(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
-              right_value: str, how_ties: str = "min") -> DataFrame:
-    """Latest right row at or before the left time, per key; unmatched left rows stay.
+def month_changes(df: DataFrame, month: str, amount: str) -> DataFrame:
+    """(month, amount, change) for every calendar month from the first to the last; the first has no change."""
+    per = df.groupBy(F.col(month).alias("month")).agg(F.sum(amount).alias("amount"))
+    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
+    every = per.agg(F.coalesce(span, F.array().cast("array<date>")).alias("m")).select(F.explode("m").alias("month"))
+    filled = every.join(per, "month", "left").select("month", F.coalesce("amount", F.lit(0)).alias("amount"))
+    return filled.withColumn("change", F.col("amount") - F.lag("amount").over(Window.orderBy("month")))  # a row per month
 
-    Right rows are first reduced to one per (key, time) (ties broken by the
-    smallest value), then the latest qualifying time is chosen by an
-    aggregate of ``struct(time, value)``.
+
+def steepest_fall(months: DataFrame) -> DataFrame:
+    """``worst`` and ``before``: the month with the lowest change, the earliest if tied, and the one before it; no row for a single month."""
+    return months.where("change IS NOT NULL").orderBy("change", "month").limit(1).select(
+        F.col("month").alias("worst"), F.add_months("month", -1).alias("before"))
+
+
+def top_per_group(df: DataFrame, by: list[str], order: list[Column], k: int, place: str = "place") -> DataFrame:
+    """The first ``k`` rows of each group with their place from 1.
+
+    Every task keeps k rows of a group at most before the shuffle, so a group of any size is cheap.
+    """
+    return df.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(place) <= k)
+
+
+def join_asof(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str) -> DataFrame:
+    """Each left row with the columns of its key's latest right row at or before its time; left rows without one keep nulls.
+
+    Among right rows of one key and time, the smallest row by its other columns wins. Both sides are laid out in one order of
+    (key, time) and cut into even parts, so a key with very many rows spreads over many tasks; each part starts with the last right
+    row of the parts before it. Rows with a null key or time match nothing.
     """
-    agg = F.min(right_value) if how_ties == "min" else F.max(right_value)
-    r = right.groupBy(key, right_ts).agg(agg.alias("_v"))
-    lk = left.select(key, left_ts).distinct()
-    matched = (lk.join(r, key).where(F.col(right_ts) <= F.col(left_ts))
-                 .groupBy(key, left_ts).agg(F.max(F.struct(F.col(right_ts).alias("t"), F.col("_v").alias("v"))).alias("_m")))
-    return (left.join(matched, [key, left_ts], "left")
-                .withColumn(right_ts, F.col("_m.t")).withColumn(right_value, F.col("_m.v")).drop("_m"))
+    others = [c for c in right.columns if c not in (key, right_time)]
+    values = F.struct(F.col(right_time), *others)
+    events = (right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).groupBy(key, right_time)
+              .agg(F.min(values).alias("_found")).select(F.col(key).alias("_key"), F.col(right_time).alias("_time"), F.lit(0).alias("_side"), "_found"))
+    rows = left.select(F.col(key).alias("_key"), F.col(left_time).alias("_time"), F.lit(1).alias("_side"), F.struct("*").alias("_row"))
+    both = events.unionByName(rows, allowMissingColumns=True).withColumn("_turn", F.monotonically_increasing_id())
+    order = ["_time", "_side", "_turn"]
+    laid = materialize(both.repartitionByRange("_key", *order).withColumn("_part", F.spark_partition_id()), "asof")
+
+    # only keys that go on from one part to the next need a carried row, so at most one for each part
+    last = laid.where("_key IS NOT NULL").groupBy("_key", "_part").agg(F.max("_found").alias("_last"))
+    parts = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.withColumn("_carried", F.max("_last").over(parts)).where("_carried IS NOT NULL").drop("_last")
+    inside = Window.partitionBy("_part", "_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = F.when(F.col("_time").isNotNull(), F.coalesce(F.last("_found", ignorenulls=True).over(inside), "_carried"))
+    return (laid.join(carried, ["_key", "_part"], "left").withColumn("_latest", found).where("_side = 1")
+            .select("_row.*", *(F.col("_latest")[c].alias(c) for c in (right_time, *others))))

@@ -1,14 +1,16 @@
-"""Reports on recorded talks, eating places and a dairy herd."""
+"""Cleaning and reports of eating places, and feed plans of a dairy herd."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_decimal_comma
+from ..functions.text import extract_street, parse_decimal_comma, price_range_midpoint
+from ..operators.cleaning import null_counts
 from ..operators.ranks import null_safe_join
+from ..operators.relational import explode_dimensions
 from ..session import job_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import write_and_read, write_table
 from ..sources.tables import read_table
 
 CATEGORIES = ["cafe", "restaurant", "coffee_shop", "bar", "pizzeria", "fast_food", "canteen", "bakery"]
@@ -18,20 +20,57 @@ TOP_YIELD = 8000
 
 
 def _venues(spark, base_dir):
-    """Places in lower case, the smallest id of each name and address, with the price of a cup."""
+    """Places in lower case, the smallest id of each name and address, with what their texts say."""
     places = read_table(spark, base_dir, "venues").withColumns({"name": F.lower("name"), "address": F.lower("address")})
     kept = places.groupBy("name", "address").agg(F.min_by(F.struct("*"), "venue_id").alias("row")).select("row.*")
-    prices = F.regexp_extract_all("avg_bill", F.lit(r"(\d+)")).cast("array<double>")
-    cup = F.when(F.lower("avg_bill").startswith("cup of cappuccino"), (F.array_min(prices) + F.array_max(prices)) / 2)
-    return kept.withColumns({"middle_coffee_cup": cup, "is_24_7": F.coalesce(F.col("hours") == "daily, 24 hours", F.lit(False))})
+    return kept.withColumns({
+        "street": extract_street("address"), "is_24_7": F.coalesce(F.col("hours") == "daily, 24 hours", F.lit(False)),
+        "middle_avg_bill": price_range_midpoint("avg_bill", "Average bill"), "middle_coffee_cup": price_range_midpoint("avg_bill", "Cup of cappuccino")})
 
 
 _VENUES_SQL = """
 v AS (SELECT * REPLACE (lower(name) AS name, lower(address) AS address), coalesce(hours = 'daily, 24 hours', false) AS is_24_7,
+        CASE WHEN lower(avg_bill) LIKE 'average bill%' THEN list_avg(regexp_extract_all(avg_bill, '\\d+')::DOUBLE[]) END AS bill,
         CASE WHEN lower(avg_bill) LIKE 'cup of cappuccino%' THEN list_avg(regexp_extract_all(avg_bill, '\\d+')::DOUBLE[]) END AS cup
       FROM venues QUALIFY row_number() OVER (PARTITION BY lower(name), lower(address) ORDER BY venue_id) = 1)"""
 
 
+def venues_cleaning_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Eating places without hidden duplicates, with street, opening and prices read from their texts.
+
+    Writes the clean table, the number of duplicates removed and the nulls of each of its columns.
+    """
+    out = job_dir(spark, "venues_cleaning_job", output_dir)
+    clean = write_and_read(spark, _venues(spark, base_dir).select(
+        "venue_id", "name", "category", "address", "street", "district", "is_24_7", "lat", "lng", "rating", "middle_avg_bill", "middle_coffee_cup",
+        "chain", "seats"), f"{out}/venues")
+    before = read_table(spark, base_dir, "venues").agg(F.count(F.lit(1)).alias("rows_before"))
+    write_table(before.crossJoin(clean.agg(F.count(F.lit(1)).alias("rows_left"))).withColumn(
+        "duplicates", F.col("rows_before") - F.col("rows_left")), f"{out}/duplicates")
+    write_table(null_counts(clean, "clean"), f"{out}/null_counts")
+    return clean
+
+
+VENUES_CLEANING_JOB_SQL = f"""
+WITH {_VENUES_SQL}
+SELECT venue_id, name, category, address, nullif(trim(split_part(address, ',', 2)), '') AS street, district, is_24_7, lat, lng, rating,
+  bill AS middle_avg_bill, cup AS middle_coffee_cup, chain, seats FROM v"""
+
+
+def venue_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places, share of chains, median bill and mean rating by category, by district and by street."""
+    long = explode_dimensions(_venues(spark, base_dir), ["category", "district", "street"])
+    return long.groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).alias("venues"), (100 * F.avg(F.col("chain").cast("double"))).alias("chain_pct"),
+        F.median("middle_avg_bill").alias("median_bill"), F.avg("rating").alias("mean_rating"))
+
+
+VENUE_STRUCTURE_SQL = f"""
+WITH {_VENUES_SQL}, s AS (SELECT *, nullif(trim(split_part(address, ',', 2)), '') AS street FROM v),
+l AS ({" UNION ALL ".join(f"SELECT '{d}' AS dimension, {d} AS value, chain, bill, rating FROM s" for d in ("category", "district", "street"))})
+SELECT dimension, value, count(*) AS venues, 100.0 * avg(chain) AS chain_pct, median(bill) AS median_bill, avg(rating) AS mean_rating FROM l GROUP BY ALL"""
+
+
 def venue_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places, centre and mean rating of each square of 0.01 degrees."""
     def cell(name):  # decimals, since 57.29 * 100 is less than 5729 in doubles
@@ -114,38 +153,3 @@ p AS (SELECT round(1.05 * avg(replace(feed_units, ',', '.')::DOUBLE), 2) AS f, r
         1.05 * avg(replace(sugar_protein, ',', '.')::DOUBLE) AS s FROM h WHERE milk_yield < 8000)
 SELECT cow_id, f AS feed_units, round(f * f, 2) AS feed_units_squared, r AS raw_protein, s AS sugar_protein,
   s > 0.92 AS high_sugar_protein FROM h, p WHERE milk_yield IS NULL"""
-
-
-def talk_catalogue_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Talks with the names of their conference and speaker, and the speaker's number of talks.
-
-    The names come from one entry per conference and speaker id, since some talks lack names that others with the
-    same id have. Writes the enriched talks, and a report of how many found no conference or speaker.
-    """
-    out = job_dir(spark, "talk_catalogue_job", output_dir)
-    rows = read_table(spark, base_dir, "talks")
-
-    def dictionary(key, *names):
-        found = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*(F.min(n).alias(n) for n in names))
-        return found.where(F.coalesce(*names).isNotNull()).withColumn(f"_{key}", F.lit(True))
-
-    talks = rows.drop("event", "country", "speaker_name", "speaker_occupation").dropDuplicates(["talk_id"])
-    counts = talks.groupBy("speaker_id").agg(F.count(F.lit(1)).alias("speaker_talks"))
-    joined = (null_safe_join(talks, counts, ["speaker_id"], "left")
-              .join(dictionary("event_id", "event", "country"), "event_id", "left")
-              .join(dictionary("speaker_id", "speaker_name", "speaker_occupation"), "speaker_id", "left"))
-    write_table(joined.select(
-        "talk_id", "title", "film_date", "duration", "views", F.lower(F.trim("main_tag")).alias("main_tag"), "event", "country",
-        "speaker_id", "speaker_name", "speaker_occupation", "speaker_talks"), f"{out}/talks")
-    write_table(joined.agg(F.count_if(F.col("_event_id").isNull()).alias("without_conference"),
-                           F.count_if(F.col("_speaker_id").isNull()).alias("without_speaker")), f"{out}/unmatched")
-    return spark.read.parquet(f"{out}/talks")
-
-
-TALK_CATALOGUE_JOB_SQL = """
-WITH t AS (SELECT DISTINCT ON (talk_id) * FROM talks),
-c AS (SELECT event_id, min(event) AS event, min(country) AS country FROM talks GROUP BY event_id),
-s AS (SELECT speaker_id, min(speaker_name) AS speaker_name, min(speaker_occupation) AS speaker_occupation FROM talks GROUP BY speaker_id)
-SELECT talk_id, title, film_date, duration, views, lower(trim(main_tag)) AS main_tag, c.event, c.country, t.speaker_id,
-  s.speaker_name, s.speaker_occupation, count(*) OVER (PARTITION BY t.speaker_id) AS speaker_talks
-FROM t LEFT JOIN c USING (event_id) LEFT JOIN s ON s.speaker_id = t.speaker_id"""

@@ -189,7 +189,7 @@ def clean_listings(df: DataFrame) -> tuple[DataFrame, dict]:
         "balcony": F.coalesce(F.col("balcony"), F.lit(0)),
         "ceiling_height": cl.repair_decimal_shift(F.col("ceiling_height")),
         "floor_type": cl.floor_type(F.col("floor"), F.col("floors_total")),
-        "price_per_m2": F.col("last_price") / F.col("total_area"),
+        "price_per_m2": F.try_divide("last_price", "total_area"),
         "city_centers_km": F.round(F.col("city_centers_nearest") / 1000.0),
     })
     keep = {
@@ -199,6 +199,14 @@ def clean_listings(df: DataFrame) -> tuple[DataFrame, dict]:
     return shaped, keep
 
 
+def cleaned_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that pass all cleaning rules, with the columns of the clean table."""
+    kept, keep = clean_listings(_listings(spark, base_dir))
+    for cond in keep.values():
+        kept = kept.where(cond)
+    return kept.select(*LISTING_COLUMNS)
+
+
 def listings_cleaning_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole listings cleaning job.
 
@@ -210,11 +218,7 @@ def listings_cleaning_job(spark: SparkSession, base_dir: str, output_dir: str |
     out = job_dir(spark, "listings_cleaning_job", output_dir)
     raw = _listings(spark, base_dir)
     shaped, keep = clean_listings(raw)
-    kept = shaped
-    for cond in keep.values():
-        kept = kept.where(cond)
-    clean = kept.select(*LISTING_COLUMNS)
-    write_table(clean, f"{out}/clean")
+    write_table(cleaned_listings(spark, base_dir), f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
     nulls = cl.null_counts(raw, "before").unionByName(cl.null_counts(clean, "after"))
     write_table(nulls.coalesce(1), f"{out}/null_counts")

@@ -1,4 +1,4 @@
-"""Campaign, viewing, content and category reports built on the ad log, web-service, adverts and listings tables.
+"""Campaign, viewing, category and market reports on the ad log, web-service visits, car adverts and flat listings.
 
 These reports follow analyses that name their metrics but leave the
 formulas open; the definitions used here are stated in each docstring.
@@ -6,17 +6,17 @@ formulas open; the definitions used here are stated in each docstring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import elapsed_seconds
 from ..functions.text import normalize_name
 from ..operators import cleaning as cl
 from ..operators.profiling import correlation
-from ..operators.ranks import exact_percentiles, null_safe_join, smallest_per_group
+from ..operators.ranks import exact_percentiles, materialize, null_safe_join, smallest_per_group
+from ..operators.relational import month_changes, steepest_fall
 from ..sources.tables import read_table
 
-TOP_K = 3
 TOP_BRANDS = 5
 
 
@@ -24,31 +24,35 @@ def _visits(spark, base_dir):
     return read_table(spark, base_dir, "visits").distinct()
 
 
-def campaign_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per campaign: advert totals, shop goals, their rates and costs, and the return on spend.
+def _ratio(top, bottom):
+    return F.try_divide(F.col(top).cast("double"), F.col(bottom).cast("double"))
 
-    Rows with the same entry_id count once and rows without a campaign are left
-    out. Rates are ratios of the campaign's totals, null where the divisor is 0.
-    """
+
+def _campaign_totals(spark, base_dir, *by):
+    """Adverts, goals, spend and revenue per campaign and the given columns; copies count once, rows without a campaign not at all."""
     log = read_table(spark, base_dir, "ad_log").where(F.col("campaign_id").isNotNull()).dropDuplicates(["entry_id"])
 
     def total(column, action):
         return F.coalesce(F.sum(F.when(F.col("action") == action, F.col(column))), F.lit(0))
 
-    totals = log.groupBy("campaign_id").agg(
+    return log.groupBy("campaign_id", *by).agg(
         F.min("campaign_name").alias("campaign_name"),
         total("impressions", "ads").alias("impressions"), total("clicks", "ads").alias("clicks"),
         F.count_if(F.col("action") == "cart").alias("carts"), F.count_if(F.col("action") == "order").alias("orders"),
         total("spend", "ads").cast("decimal(18,2)").alias("spend"),
         total("revenue", "order").cast("decimal(18,2)").alias("revenue"))
 
-    def ratio(top, bottom):
-        return F.try_divide(F.col(top).cast("double"), F.col(bottom).cast("double"))
 
-    return totals.select(
-        "*", ratio("clicks", "impressions").alias("ctr"), ratio("carts", "clicks").alias("cart_rate"),
-        ratio("orders", "carts").alias("order_rate"), ratio("spend", "carts").alias("cpa"),
-        ratio("spend", "orders").alias("cpo"), ratio("spend", "revenue").alias("ad_share"),
+def campaign_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign: advert totals, shop goals, their rates and costs, and the return on spend.
+
+    Rows with the same entry_id count once and rows without a campaign are left
+    out. Rates are ratios of the campaign's totals, null where the divisor is 0.
+    """
+    return _campaign_totals(spark, base_dir).select(
+        "*", _ratio("clicks", "impressions").alias("ctr"), _ratio("carts", "clicks").alias("cart_rate"),
+        _ratio("orders", "carts").alias("order_rate"), _ratio("spend", "carts").alias("cpa"),
+        _ratio("spend", "orders").alias("cpo"), _ratio("spend", "revenue").alias("ad_share"),
         F.try_divide((F.col("revenue") - F.col("spend")).cast("double"), F.col("spend").cast("double")).alias("romi"))
 
 
@@ -68,6 +72,46 @@ SELECT *, clicks::DOUBLE / nullif(impressions, 0) AS ctr, carts::DOUBLE / nullif
 FROM t"""
 
 
+def campaign_profit_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The month in which advertising profit fell most, and each campaign's part in the fall.
+
+    Profit is revenue less spend. Months between the first and the last without any row have none. Campaigns active in that month or the one before are
+    listed, with the cart rate and the share of spend in revenue of both months.
+    """
+    months = materialize(_campaign_totals(spark, base_dir, F.trunc("entry_time", "month").alias("month"))
+                         .withColumn("profit", F.col("revenue") - F.col("spend")), "campaign_months")
+    fall = steepest_fall(month_changes(months, "month", "profit"))
+    part = months.select("campaign_id", "month", "profit", _ratio("carts", "clicks").alias("cart_rate"), _ratio("spend", "revenue").alias("ad_share"))
+    both = part.join(F.broadcast(fall), (F.col("month") == F.col("worst")) | (F.col("month") == F.col("before")))
+
+    def of(column, when):
+        return F.max(F.when(F.col("month") == F.col(when), F.col(column)))
+
+    return both.groupBy("campaign_id", F.col("worst").alias("month")).agg(
+        *(F.coalesce(of("profit", when), F.lit(0)).cast("decimal(18,2)").alias(name) for name, when in (("profit_before", "before"), ("profit", "worst"))),
+        of("cart_rate", "before").alias("cart_rate_before"), of("cart_rate", "worst").alias("cart_rate"),
+        of("ad_share", "before").alias("ad_share_before"), of("ad_share", "worst").alias("ad_share")).select(
+        "month", "campaign_id", "profit_before", "profit", (F.col("profit") - F.col("profit_before")).cast("decimal(18,2)").alias("change"),
+        "cart_rate_before", "cart_rate", "ad_share_before", "ad_share")
+
+
+CAMPAIGN_PROFIT_DROP_SQL = """
+WITH l AS (SELECT DISTINCT ON (entry_id) * FROM ad_log WHERE campaign_id IS NOT NULL),
+p AS (SELECT campaign_id, date_trunc('month', entry_time)::DATE AS month,
+        coalesce(sum(revenue) FILTER (WHERE action = 'order'), 0) AS revenue, coalesce(sum(spend) FILTER (WHERE action = 'ads'), 0) AS spend,
+        count(*) FILTER (WHERE action = 'cart') / nullif(coalesce(sum(clicks) FILTER (WHERE action = 'ads'), 0), 0) AS cart_rate
+      FROM l GROUP BY ALL),
+g AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM p),
+m AS (SELECT g.month, coalesce(sum(revenue - spend), 0) AS profit FROM g LEFT JOIN p USING (month) GROUP BY ALL),
+w AS (SELECT month, before FROM (SELECT month, lag(month) OVER o AS before, profit - lag(profit) OVER o AS change FROM m WINDOW o AS (ORDER BY month))
+      WHERE before IS NOT NULL ORDER BY change, month LIMIT 1),
+b AS (SELECT p.* FROM p, w WHERE p.month = before), n AS (SELECT p.* FROM p, w WHERE p.month = w.month)
+SELECT (SELECT month FROM w) AS month, coalesce(b.campaign_id, n.campaign_id) AS campaign_id, coalesce(b.revenue - b.spend, 0) AS profit_before,
+  coalesce(n.revenue - n.spend, 0) AS profit, coalesce(n.revenue - n.spend, 0) - coalesce(b.revenue - b.spend, 0) AS change,
+  b.cart_rate AS cart_rate_before, n.cart_rate, b.spend::DOUBLE / nullif(b.revenue, 0)::DOUBLE AS ad_share_before, n.spend::DOUBLE / nullif(n.revenue, 0)::DOUBLE AS ad_share
+FROM b FULL JOIN n ON n.campaign_id = b.campaign_id"""
+
+
 def watch_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean viewing hours per user per day by traffic source.
 
@@ -93,35 +137,6 @@ SELECT channel, count(*) AS user_days, sum(hours) AS total_hours, avg(hours) AS
 FROM p GROUP BY channel"""
 
 
-def top_content(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
-    """The k most and least visited sources per region, by sessions (ties by name).
-
-    One row per (region, direction, rank) with the channel, its sessions and
-    distinct users; a null region is its own group.
-    """
-    v = _visits(spark, base_dir)
-    counts = v.groupBy("region", "channel").agg(F.count(F.lit(1)).alias("sessions"),
-                                               F.count_distinct("user_id").alias("users"))
-    top = smallest_per_group(counts.withColumn("_o", -F.col("sessions")), "_o", k, ["region"], ["channel"])
-    bottom = smallest_per_group(counts.withColumn("_o", F.col("sessions")), "_o", k, ["region"], ["channel"])
-    w_top = Window.partitionBy("region").orderBy(F.col("sessions").desc(), "channel")
-    w_bot = Window.partitionBy("region").orderBy("sessions", "channel")
-    return (top.select("region", F.lit("top").alias("direction"), F.row_number().over(w_top).alias("rank"),
-                       "channel", "sessions", "users")
-            .unionByName(bottom.select("region", F.lit("bottom").alias("direction"),
-                                       F.row_number().over(w_bot).alias("rank"), "channel", "sessions", "users")))
-
-
-TOP_CONTENT_SQL = """
-WITH c AS (SELECT region, channel, count(*) AS sessions, count(DISTINCT user_id) AS users
-           FROM (SELECT DISTINCT * FROM visits) GROUP BY region, channel)
-SELECT region, 'top' AS direction, rank, channel, sessions, users FROM (
-  SELECT *, row_number() OVER (PARTITION BY region ORDER BY sessions DESC, channel) AS rank FROM c) WHERE rank <= 3
-UNION ALL
-SELECT region, 'bottom', rank, channel, sessions, users FROM (
-  SELECT *, row_number() OVER (PARTITION BY region ORDER BY sessions, channel) AS rank FROM c) WHERE rank <= 3"""
-
-
 def category_trends(spark: SparkSession, base_dir: str, k: int = TOP_BRANDS) -> DataFrame:
     """Adverts per registration year for the k commonest brands, the rest as 'other', with yearly shares.
 
@@ -180,7 +195,7 @@ def venue_market_structure(spark: SparkSession, base_dir: str) -> DataFrame:
     null values are their own group.
     """
     df = read_table(spark, base_dir, "listings").withColumns({
-        "price_per_m2": F.col("last_price") / F.col("total_area"),
+        "price_per_m2": F.try_divide("last_price", "total_area"),
         "locality": normalize_name("locality_name"),
         "floor_type": cl.floor_type(F.col("floor"), F.col("floors_total")),
     })

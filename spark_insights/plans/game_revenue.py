@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import attribution as attr
 from ..operators.ranks import null_safe_join
+from ..operators.relational import explode_dimensions, month_changes, steepest_fall
 from ..session import job_dir
 from ..sources.sinks import write_and_read, write_table
 from ..sources.tables import read_table
@@ -255,6 +256,70 @@ FROM g LEFT JOIN p ON p.cohort_week = g.cohort_week AND p.life_week = g.life_wee
 GROUP BY g.cohort_week, g.life_week, g.cohort_size"""
 
 
+def payment_attribution_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Credit every payment to the marketing touch that came last before it.
+
+    Writes the attributed payments, and payments and revenue per channel and month with those without a touch under a null channel.
+    """
+    out = job_dir(spark, "payment_attribution_job", output_dir)
+    paid = write_and_read(spark, attr.attribute_payments(_t(spark, base_dir, "transactions"), _t(spark, base_dir, "users_touches")), f"{out}/payments")
+    write_table(paid.groupBy("channel", F.trunc("event_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue")), f"{out}/channel_months")
+    return paid
+
+
+PAYMENT_ATTRIBUTION_JOB_SQL = "WITH " + _TX + """,
+pd AS (SELECT user_id, touch_date, min(channel) AS channel FROM users_touches GROUP BY ALL)
+SELECT transaction_id, tx.user_id, event_date, revenue, touch_date, channel, date_diff('day', touch_date, event_date)::INT AS days_since_touch
+FROM tx ASOF LEFT JOIN pd ON pd.user_id = tx.user_id AND pd.touch_date <= tx.event_date"""
+
+
+def game_revenue_drop_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the month in which revenue fell most, and each product's, country's, payer segment's and channel's part in the fall.
+
+    A buyer's channel is the last one that touched them before their install. Writes revenue per month and the table of causes; a rerun
+    replaces both.
+    """
+    out = job_dir(spark, "game_revenue_drop_job", output_dir)
+    buyers = last_touch_attribution(spark, base_dir).select("user_id", "channel").join(
+        _t(spark, base_dir, "user_info").select("user_id", "country", "payer_segment"), "user_id")
+    paid = write_and_read(spark, attr.dedupe_transactions(_t(spark, base_dir, "transactions")).groupBy(
+        F.trunc("event_date", "month").alias("month"), "user_id", F.col("product_id").alias("product")).agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue")), f"{out}/buyer_months")
+    months = write_and_read(spark, month_changes(paid, "month", "revenue"), f"{out}/months")
+    fall = steepest_fall(months)
+    dims = ["product", "country", "payer_segment", "channel"]
+    long = explode_dimensions(paid.join(F.broadcast(fall), (F.col("month") == F.col("worst")) | (F.col("month") == F.col("before")))
+                                   .join(buyers, "user_id", "left").withColumn("is_worst", F.col("month") == F.col("worst")), dims)
+
+    def part(is_worst, suffix):
+        here = F.col("is_worst") == is_worst
+        return (F.coalesce(F.sum(F.when(here, F.col("revenue"))), F.lit(0)).cast("decimal(18,2)").alias(f"revenue{suffix}"),
+                F.count_distinct(F.when(here, F.col("user_id"))).alias(f"payers{suffix}"))
+
+    causes = long.groupBy("worst", "dimension", "value").agg(*part(False, "_before"), *part(True, ""))
+    arppu = {f"arppu{s}": F.try_divide(F.col(f"revenue{s}").cast("double"), F.col(f"payers{s}")) for s in ("_before", "")}
+    return write_and_read(spark, causes.withColumns(arppu).select(
+        F.col("worst").alias("month"), "dimension", "value", "revenue_before", "revenue",
+        (F.col("revenue") - F.col("revenue_before")).cast("decimal(18,2)").alias("change"), "payers_before", "payers", "arppu_before", "arppu"), f"{out}/causes")
+
+
+GAME_REVENUE_DROP_JOB_SQL = "WITH " + _TX + ", " + _LT + """,
+p AS (SELECT date_trunc('month', event_date)::DATE AS month, tx.user_id, product_id::VARCHAR AS product, country, payer_segment::VARCHAR AS payer_segment,
+        channel, coalesce(revenue, 0) AS revenue FROM tx LEFT JOIN user_info u ON u.user_id = tx.user_id LEFT JOIN lt ON lt.user_id = tx.user_id),
+g AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM p),
+m AS (SELECT g.month, coalesce(sum(revenue), 0) AS revenue FROM g LEFT JOIN p USING (month) GROUP BY ALL),
+w AS (SELECT month AS worst, before FROM (SELECT month, lag(month) OVER o AS before, revenue - lag(revenue) OVER o AS change FROM m WINDOW o AS (ORDER BY month))
+      WHERE before IS NOT NULL ORDER BY change, month LIMIT 1),
+l AS (UNPIVOT (SELECT worst, month = worst AS now, user_id, revenue, coalesce(product, '\0') AS product, coalesce(country, '\0') AS country,
+        coalesce(payer_segment, '\0') AS payer_segment, coalesce(channel, '\0') AS channel FROM p, w WHERE month IN (worst, before))
+      ON product, country, payer_segment, channel INTO NAME dimension VALUE value),
+c AS (SELECT worst AS month, dimension, nullif(value, '\0') AS value, coalesce(sum(revenue) FILTER (WHERE NOT now), 0) AS revenue_before,
+        coalesce(sum(revenue) FILTER (WHERE now), 0) AS revenue, count(DISTINCT user_id) FILTER (WHERE NOT now) AS payers_before,
+        count(DISTINCT user_id) FILTER (WHERE now) AS payers FROM l GROUP BY ALL)
+SELECT *, revenue - revenue_before AS change, revenue_before::DOUBLE / nullif(payers_before, 0) AS arppu_before, revenue::DOUBLE / nullif(payers, 0) AS arppu FROM c"""
+
+
 def game_revenue_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole revenue-metrics job: writes every metric table and returns the daily KPI table."""
     out = job_dir(spark, "game_revenue_report", output_dir)

@@ -11,8 +11,10 @@ from ..functions.json import int_or_null
 from ..operators import gameplay as gp
 from ..operators.ranks import materialize
 from ..session import job_dir
+from ..sources.schemas import SCHEMAS
 from ..sources.sinks import write_and_read, write_table
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
+from ..streaming.cheater_watch import watch_cheaters
 
 CHEATER_QUANTILE = 0.005
 
@@ -126,6 +128,11 @@ def player_tables_cleaning_job(spark: SparkSession, base_dir: str, output_dir: s
         (F.col("rows_before") - F.col("rows_removed")).alias("rows_left"))
 
 
+def cheater_watch_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, how many active players have by then finished levels implausibly fast, from the log read as a stream."""
+    return watch_cheaters(spark, table_path(base_dir, "all_events"), SCHEMAS["all_events"], CHEATER_QUANTILE)
+
+
 def approx_daily_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct players per day (HyperLogLog++, 1% target error) and exact event counts."""
     ev = read_table(spark, base_dir, "all_events").where(F.col("event_time").isNotNull())
@@ -196,6 +203,14 @@ FROM t"""
 
 EXTRACT_ATTEMPTS_SQL = "WITH " + _ATT + " SELECT * FROM att"
 DETECT_CHEATERS_SQL = "WITH " + _CHEAT + " SELECT * FROM cheat"
+CHEATER_WATCH_STREAM_SQL = "WITH " + _ATT + f""",
+w AS (SELECT DISTINCT user_id, event_time, event_time::DATE AS day FROM att WHERE event_name = 'level_completed'),
+g AS (SELECT user_id, day, date_diff('microsecond', lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time), event_time) / 1e6 AS gap FROM w),
+thr AS (SELECT quantile_cont(gap, {CHEATER_QUANTILE}) AS t FROM g),
+d AS (SELECT user_id, day, count(*) FILTER (WHERE gap < t) AS fast FROM g, thr GROUP BY ALL),
+c AS (SELECT *, sum(fast) OVER (PARTITION BY user_id ORDER BY day) AS so_far FROM d)
+SELECT day, count(*) AS players, sum(fast) AS fast_gaps, count(*) FILTER (WHERE so_far > 3) AS flagged,
+  100.0 * count(*) FILTER (WHERE so_far > 3) / count(*) AS flagged_pct FROM c GROUP BY day"""
 CHEATER_SHARE_SQL = "WITH " + _CHEAT + """
 SELECT players, cheaters, 100.0 * cheaters / players AS cheater_pct
 FROM (SELECT (SELECT count(DISTINCT user_id) FROM att) AS players, (SELECT count(*) FROM cheat) AS cheaters)"""

@@ -48,31 +48,6 @@ def with_row_id(df: DataFrame, file_col: str = "_file", row_col: str = "_row",
               .drop("_offset"))
 
 
-def read_delimited(spark: SparkSession, paths, schema=None, sep: str = ",",
-                   decimal_comma_cols=(), header: bool = True) -> DataFrame:
-    """Headered delimited text; tries each path in turn and uses the first that exists.
-
-    Columns listed in ``decimal_comma_cols`` are read as text and converted
-    from ``3,58`` notation, which the CSV reader would otherwise mangle.
-    """
-    from ..session import path_exists
-    if isinstance(paths, str):
-        paths = [paths]
-    chosen = next((p for p in paths if path_exists(spark, p)), None)
-    if chosen is None:
-        raise FileNotFoundError(f"none of the paths exist: {paths}")
-    reader = spark.read.option("header", header).option("sep", sep)
-    if schema is not None and not decimal_comma_cols:
-        reader = reader.schema(schema)
-    df = reader.csv(chosen)
-    if decimal_comma_cols:
-        from ..functions.text import parse_decimal_comma
-        df = parse_decimal_comma(df, decimal_comma_cols)
-        if schema is not None:
-            df = df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
-
-
 def read_time_series(spark: SparkSession, path: str, ts: str = "datetime", sep: str = ",") -> DataFrame:
     """Delimited file whose ``ts`` column is the time axis, parsed to timestamp_ntz."""
     df = spark.read.option("header", True).option("sep", sep).csv(path)

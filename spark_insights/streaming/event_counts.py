@@ -1,67 +1,32 @@
 """Running per-day event and player counts over an event log read as a stream.
 
-The stream keeps no state. Each micro-batch counts its own rows per (day, event
-name, user) and writes them to its own epoch folder (overwritten if the epoch is
-replayed), so a restart from the checkpoint neither loses nor double-counts rows.
-The running table adds the epochs up; late rows, however late, still update their day.
+Each micro-batch counts its own rows per (day, event name, user). The running table adds these up, so late rows, however
+late, still update their day.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import is_local_fs, job_dir, local_path, path_exists
-
-
-def _state_dir(spark: SparkSession, source: str, output_dir: str | None) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return job_dir(spark, f"event_stream_daily_counts/{tag}", output_dir)
-
-
-def start_daily_counts(spark: SparkSession, source: str, schema, state_dir: str,
-                       files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the streaming query; returns the ``StreamingQuery``."""
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if is_local_fs(source) and os.path.isfile(local_path(source)):
-        # A single-file table: watch its folder, admitting only that file.
-        folder, name = os.path.split(local_path(source).rstrip("/"))
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source)
+from .epochs import read_epochs, start_epochs, state_folder
 
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        (batch.where(F.col("event_time").isNotNull())
-              .groupBy(F.to_date("event_time").alias("day"), "event_name", "user_id")
-              .agg(F.count(F.lit(1)).alias("events"))
-              .write.mode("overwrite").parquet(f"{state_dir}/epochs/epoch={epoch_id}"))
 
-    writer = (stream.writeStream.option("checkpointLocation", f"{state_dir}/_checkpoint")
-                    .foreachBatch(write_epoch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def count_events(batch: DataFrame) -> DataFrame:
+    return (batch.where(F.col("event_time").isNotNull()).groupBy(F.to_date("event_time").alias("day"), "event_name", "user_id")
+            .agg(F.count(F.lit(1)).alias("events")))
 
 
 def running_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current result: the counts of all epochs, added up per (day, event name)."""
-    path = f"{state_dir}/epochs"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "day date, event_name string, events bigint, users bigint")
-    per_user = (spark.read.parquet(path)
-                     .groupBy("day", "event_name", "user_id").agg(F.sum("events").alias("events")))
-    return per_user.groupBy("day", "event_name").agg(F.sum("events").cast("bigint").alias("events"),
-                                                    F.count(F.lit(1)).alias("users"))
+    """Current result: the counts of all micro-batches, added up per (day, event name)."""
+    found = read_epochs(spark, state_dir, "day date, event_name string, user_id bigint, events bigint")
+    per_user = found.groupBy("day", "event_name", "user_id").agg(F.sum("events").alias("events"))
+    return per_user.groupBy("day", "event_name").agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("users"))
 
 
 def daily_counts(spark: SparkSession, source: str, schema, output_dir: str | None = None) -> DataFrame:
     """Run the stream over everything available now; write the running table and return it."""
-    state = _state_dir(spark, source, output_dir)
-    query = start_daily_counts(spark, source, schema, state)
-    query.awaitTermination()
+    state = state_folder(spark, "event_stream_daily_counts", source, output_dir)
+    start_epochs(spark, source, schema, state, count_events).awaitTermination()
     running_table(spark, state).write.mode("overwrite").parquet(f"{state}/running")
     return spark.read.parquet(f"{state}/running")
