@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 import time
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
@@ -181,6 +182,23 @@ def classifier_pipeline(family: str, cats, nums, label: str, n_train: int, seed:
     raise ValueError(family)
 
 
+def fit_calibrated_svc(rows: DataFrame, label: str, c: float = 1.0) -> PipelineModel:
+    """A linear support-vector classifier whose margins a logistic curve turns into probabilities.
+
+    ``rows`` has ``features``, the label and ``fold``. The curve is fitted on margins of rows that the classifier behind them hasn't seen, so
+    it doesn't mistake memory for certainty. The classifier itself is then fitted on all rows.
+    """
+    def svc(part: DataFrame):
+        return LinearSVC(featuresCol="features", labelCol=label, rawPredictionCol="margin", predictionCol="side", regParam=1.0 / (c * max(part.count(), 1)),
+                         standardization=False, maxIter=100).fit(part)
+
+    folds = [r.fold for r in rows.select("fold").distinct().collect()]
+    unseen = reduce(DataFrame.unionByName, [svc(rows.where(F.col("fold") != f)).transform(rows.where(F.col("fold") == f)).select(label, "margin") for f in folds])
+    curve = LogisticRegression(featuresCol="margin_1", labelCol=label, standardization=False)
+    one = VectorSlicer(inputCol="margin", outputCol="margin_1", indices=[1])
+    return PipelineModel([svc(rows), one, curve.fit(one.transform(unseen))])
+
+
 def positive_probability(pred: DataFrame, out: str = "probability_pos") -> DataFrame:
     return pred.withColumn(out, vector_to_array("probability")[1])
 

@@ -63,7 +63,8 @@ def describe(df: DataFrame, cols=None) -> DataFrame:
     q = exact_percentiles(long, "value", [0.25, 0.5, 0.75], ["column"])
     wide = q.groupBy("column").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n)
                                      for n, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))])
-    return moments.join(wide, "column").select("column", "count", "mean", "stddev", "min", "p25", "p50", "p75",
+    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")  # columns with nulls only have no moments
+    return listed.join(moments, "column", "left").join(wide, "column", "left").select("column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "p25", "p50", "p75",
                                                "max")
 
 
@@ -282,6 +283,37 @@ def _sw_pvalue(w: float, n: int) -> float | None:
     return 0.5 * math.erfc((y - m) / s / math.sqrt(2))
 
 
+def moment_test(df: DataFrame, cols, by: str, alpha: float = 0.05) -> DataFrame:
+    """Omnibus test of skewness and kurtosis per (column, group) with at least 20 values, from one aggregate.
+
+    Both moments are turned into standard normal scores (D'Agostino 1970, Anscombe and Glynn 1983); the sum of their
+    squares has a chi-squared distribution with two degrees of freedom if the values are normal.
+    """
+    moments = long_values(df, cols, [by]).groupBy("column", by).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.skewness("value").alias("skew"), (F.kurtosis("value") + 3).alias("kurt")).where("n >= 20")
+    n, skew = F.col("n"), F.col("skew")
+    y = skew * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = F.sqrt(2 * (beta - 1)) - 1
+    of_skew = F.asinh(y / F.sqrt(2 / (w2 - 1))) / F.sqrt(F.log(F.sqrt(w2)))
+    spread = F.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
+    x = (F.col("kurt") - 3 * (n - 1) / (n + 1)) / spread
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / third * (2 / third + F.sqrt(1 + 4 / third ** 2))
+    of_kurt = (1 - 2 / (9 * a) - F.cbrt((1 - 2 / a) / (1 + x * F.sqrt(2 / (a - 4))))) / F.sqrt(2 / (9 * a))
+    k2 = of_skew ** 2 + of_kurt ** 2
+    return moments.select("column", by, n.cast("long").alias("n"), k2.alias("statistic"), F.exp(-k2 / 2).alias("p_value")).withColumn(
+        "normal", F.col("p_value") > alpha)
+
+
+def normality(df: DataFrame, cols, by: str, alpha: float = 0.05, most: int = 5000) -> DataFrame:
+    """Shapiro-Wilk test for groups of up to ``most`` rows, for which its p-value holds, and a moment test for larger ones; ``method`` says which."""
+    large = df.groupBy(by).agg((F.count(F.lit(1)) > most).alias("_large"))
+    sized = null_safe_join(df, large, [by])
+    small = shapiro_wilk(sized.where("NOT _large"), cols, by, alpha).withColumnRenamed("w", "statistic").withColumn("method", F.lit("shapiro_wilk"))
+    return small.unionByName(moment_test(sized.where("_large"), cols, by, alpha).withColumn("method", F.lit("moments")))
+
+
 def shapiro_wilk(df: DataFrame, cols, by: str, alpha: float = 0.05) -> DataFrame:
     """Shapiro-Wilk W and p-value per (column, group), with ``normal`` = p > alpha.
 

@@ -12,7 +12,6 @@ import json
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ..operators import learners as ln
 from ..operators import modeling as md
+from ..operators.attributions import shapley_values
 from ..operators.profiling import numeric_columns_of
+from ..operators.ranks import materialize
 from ..session import job_dir
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import write_table
@@ -265,24 +266,23 @@ def select_candidates(spark: SparkSession, base_dir: str, value_floor: float = 1
 
 # --- classifiers --------------------------------------------------------------------------------
 
-def _kernel_model(train: DataFrame, components: int = 300, c: float = 1.0, seed: int = SEED):
-    """Fitted RBF-kernel classifier: prepared features, random Fourier map, L2 logistic regression."""
-    prep = Pipeline(stages=ln.prep_stages(STORE_CATS, STORE_NUMS, one_hot=True, scale=True)).fit(train)
-    dims = len(prep.transform(train.limit(1)).first()["features"])
-    rff = ln.rff_map(F.col("features"), dims, components, 1.0 / dims, seed)
-
-    def mapped(df: DataFrame) -> DataFrame:
-        return prep.transform(df).withColumn("features", rff)
+class _KernelEstimator:
+    """Support-vector classifier with an RBF kernel, with the ``fit`` and ``transform`` of a pipeline."""
 
-    lr = LogisticRegression(featuresCol="features", labelCol=STORE_LABEL, regParam=1.0 / (c * train.count()),
-                            standardization=False, maxIter=200)
-    fitted = lr.fit(mapped(train))
+    def __init__(self, components: int = 300, c: float = 1.0, seed: int = SEED):
+        self.components, self.c, self.seed = components, c, seed
 
-    class _Model:
-        def transform(self, df: DataFrame) -> DataFrame:
-            return fitted.transform(mapped(df))
+    def fit(self, train: DataFrame):
+        prep = Pipeline(stages=ln.prep_stages(STORE_CATS, STORE_NUMS, one_hot=True, scale=True)).fit(train)
+        dims = len(prep.transform(train.limit(1)).first()["features"])
+        mapped = ln.rff_map(F.col("features"), dims, self.components, 1.0 / dims, self.seed)
+        self.mapped = lambda df: prep.transform(df).withColumn("features", mapped)
+        rows = materialize(ln.kfold(self.mapped(train).select("id", STORE_LABEL, "features"), 3, self.seed, "id", by=STORE_LABEL), "kernel-features")
+        self.model = ln.fit_calibrated_svc(rows, STORE_LABEL, self.c)
+        return self
 
-    return _Model()
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(self.mapped(df))
 
 
 def _fit_classifier(spark, base_dir, family, grid=None, folds: int = 5, **params) -> DataFrame:
@@ -309,16 +309,6 @@ def _fit_classifier(spark, base_dir, family, grid=None, folds: int = 5, **params
         "fit_seconds double, predict_seconds double")
 
 
-class _KernelEstimator:
-    """Adapter giving the kernel classifier the estimator ``fit`` interface."""
-
-    def __init__(self, **params):
-        self.params = params
-
-    def fit(self, train: DataFrame):
-        return _kernel_model(train, **self.params)
-
-
 def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) on prepared store features; holdout ROC AUC."""
     return _fit_classifier(spark, base_dir, "logistic", C=1.0)
@@ -330,7 +320,7 @@ def fit_tree_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_kernel_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RBF-kernel classifier (random Fourier features + logistic) with probabilities."""
+    """Support-vector classifier on random Fourier features of an RBF kernel, with calibrated probabilities."""
     return _fit_classifier(spark, base_dir, "kernel", c=1.0)
 
 
@@ -356,36 +346,19 @@ def _fitted_logistic(spark, base_dir):
 
 
 def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean absolute Shapley value per prepared feature of the logistic churn model (log-odds scale).
+    """Mean absolute Shapley value of each feature over the holdout, for a logistic and a tree churn model.
 
-    For a linear model with independent features the Shapley value of
-    feature j is w_j (x_j - E[x_j]), so the mean absolute value is an
-    aggregate over the holdout rows.
+    Values are log-odds for the logistic model and probabilities for the tree.
     """
-    model, train, test = _fitted_logistic(spark, base_dir)
-    lr = model.stages[-1]
-    w = lr.coefficients.toArray().tolist()
-    names = _feature_names(model.transform(test.limit(1)), "raw_features")
-    arr = vector_to_array("features")
-    x = model.transform(test).select(*[arr[j].alias(f"x{j}") for j in range(len(w))])
-    base = model.transform(train).select(*[arr[j].alias(f"x{j}") for j in range(len(w))]).agg(
-        *[F.avg(f"x{j}").alias(f"m{j}") for j in range(len(w))])
-    j = x.crossJoin(F.broadcast(base))
-    row = j.agg(*[F.avg(F.abs(F.lit(w[k]) * (F.col(f"x{k}") - F.col(f"m{k}")))).alias(f"s{k}")
-                  for k in range(len(w))])
-    items = F.array(*[F.struct(F.lit(names[k]).alias("feature"), F.col(f"s{k}").alias("mean_abs_shap"),
-                               F.lit(w[k]).alias("coefficient")) for k in range(len(w))])
-    return row.select(F.inline(items))
-
-
-def _feature_names(df: DataFrame, col: str) -> list[str]:
-    meta = df.schema[col].metadata.get("ml_attr", {}).get("attrs", {})
-    named = {}
-    for group in meta.values():
-        for a in group:
-            named[a["idx"]] = a["name"]
-    size = df.schema[col].metadata.get("ml_attr", {}).get("num_attrs", len(named))
-    return [named.get(i, f"f{i}") for i in range(size)]
+    train, test = store_split(spark, base_dir)
+    found = []
+    for family, params in (("logistic", {"C": 1.0}), ("tree", {"depth": 6})):
+        model = ln.classifier_pipeline(family, STORE_CATS, STORE_NUMS, STORE_LABEL, train.count(), **params).fit(train)
+        score = vector_to_array("rawPrediction" if family == "logistic" else "probability")[1]
+        values = shapley_values(test, train, lambda df: model.transform(df).withColumn("prediction", score), "id", STORE_CATS + STORE_NUMS)
+        found.append(materialize(values.groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs_shap")).select(
+            F.lit(family).alias("model"), "feature", "mean_abs_shap"), "attributions"))
+    return found[0].unionByName(found[1])
 
 
 def score_profile(spark: SparkSession, base_dir: str, bands: int = 5) -> DataFrame:

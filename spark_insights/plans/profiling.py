@@ -191,9 +191,9 @@ def qq_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normality_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shapiro-Wilk test of each numeric store feature within each churn class.
+    """Normality test of each numeric store feature within each churn class: Shapiro-Wilk, or moments above 5,000 rows.
 
     Customers are deduplicated by id first (repeated ids are copies).
     """
     df = _market(spark, base_dir).dropDuplicates(["id"])
-    return pr.shapiro_wilk(df, MARKET_NUMERIC, MARKET_LABEL, 0.05)
+    return pr.normality(df, MARKET_NUMERIC, MARKET_LABEL, 0.05)

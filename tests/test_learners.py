@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from spark_insights.functions.stats import t_ppf_py
 from spark_insights.operators import learners
+from spark_insights.operators.attributions import shapley_values
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +45,32 @@ def test_t_quantiles():
     known = {(0.975, 1): 12.706205, (0.975, 2): 4.302653, (0.975, 10): 2.228139, (0.95, 30): 1.697261, (0.975, 1e6): 1.959966}
     for (p, df), t in known.items():
         assert t_ppf_py(p, df) == pytest.approx(t, abs=1e-5) and t_ppf_py(1 - p, df) == pytest.approx(-t, abs=1e-5)
+
+
+def test_shapley_values_of_a_linear_model_are_exact(spark):
+    rng = np.random.default_rng(3)
+    rows = spark.createDataFrame([(i, *map(float, rng.normal(size=3)), str(rng.choice(["u", "v"]))) for i in range(60)], "id int, a double, b double, c double, k string")
+    predict = lambda df: df.withColumn("prediction", F.expr("2 * a - 3 * b + IF(k = 'u', 5, 0) + 7"))
+    found = shapley_values(rows, rows, predict, "id", ["a", "b", "c", "k"], orders=60)
+    got = {(r.id, r.feature): r.value for r in found.collect()}
+    t = rows.toPandas()
+    for feature, values in {"a": 2 * t.a, "b": -3 * t.b, "c": 0 * t.c, "k": 5 * (t.k == "u")}.items():
+        assert [got[i, feature] for i in t.id] == pytest.approx((values - values.mean()).tolist())
+
+
+def test_shapley_values_add_up_for_a_tree(spark):
+    rows = spark.createDataFrame([(i, float(i % 7), float(i % 5), float((i % 7 > 3) and (i % 5 > 2))) for i in range(140)], "id int, a double, b double, y double")
+    model = learners.regression_pipeline("tree", [], ["a", "b"], "y", 140, 32, depth=4).fit(rows)
+    total = shapley_values(rows, rows, model.transform, "id", ["a", "b"], orders=140).groupBy("id").agg(F.sum("value").alias("v"))
+    pairs = model.transform(rows).join(total, "id").select("prediction", "v").toPandas()
+    assert pairs["v"].to_numpy() == pytest.approx((pairs["prediction"] - pairs["prediction"].mean()).to_numpy(), abs=1e-9)
+
+
+def test_support_vector_classifier_is_calibrated(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1500, 2))
+    y = rng.random(1500) < 1 / (1 + np.exp(-2 * x[:, 0] - 1))
+    rows = spark.createDataFrame([(Vectors.dense(p), float(v), i % 3) for i, (p, v) in enumerate(zip(x, y))], ["features", "y", "fold"])
+    scored = learners.positive_probability(learners.fit_calibrated_svc(rows, "y").transform(rows)).select("y", "probability_pos").toPandas()
+    for band in np.array_split(scored.sort_values("probability_pos"), 5):
+        assert band["probability_pos"].mean() == pytest.approx(band["y"].mean(), abs=0.07)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from spark_insights.operators import neighbors
 from spark_insights.plans import models
 
 
@@ -118,3 +119,25 @@ def test_knn_matches_brute_force(spark, base):
         want[qid] = sorted(votes[votes == votes.max()].index)[0]
     got = dict(models.knn_classify(spark, base).toPandas().values)
     assert got == want
+
+
+def test_neighbour_search_skips_most_rows(spark):
+    """Exact with ties, copies and one crowded place; four times the rows need far less than 16 times the comparisons."""
+    rng, compared = np.random.default_rng(1), []
+    for n in (2000, 8000):
+        # made-up points in 6 dimensions around 40 places, a third of them at a single point
+        points = np.concatenate([rng.normal(size=(40, 6))[rng.integers(0, 40, n - n // 3)] * 4 + rng.normal(size=(n - n // 3, 6)), np.ones((n // 3, 6))])
+        df = spark.createDataFrame([(i, "xyz"[i % 3], *map(float, p)) for i, p in enumerate(points)], "id int, label string, a double, b double, c double, d double, e double, f double")
+        train, query = df.where("id % 10 > 0"), df.where("id % 10 = 0")
+        got = dict(map(tuple, neighbors.knn_vote(train, query, "id", "label", "abcdef").collect()))
+        ids = np.array([i for i in range(n) if i % 10])
+        for i in range(0, n, 10):
+            d = np.sqrt(((points[ids] - points[i]) ** 2).sum(axis=1))
+            labels = ["xyz"[j % 3] for j in ids[np.lexsort((ids, d))[:5]]]
+            assert got[i] == min(set(labels), key=lambda v: (-labels.count(v), v))
+        pivots = points[ids[:int(n ** 0.5)]]
+        cells = neighbors.into_cells(train.selectExpr("id", "label", "array(a, b, c, d, e, f) AS point").where(f"id < {n - n // 3}"), pivots).cache()
+        sizes = cells.groupBy("cell").agg({"reach": "min"}).toDF("cell", "low").join(cells.groupBy("cell").agg({"reach": "max"}).toDF("cell", "high"), "cell").toPandas()
+        near = query.where(f"id < {n - n // 3}").selectExpr("id", "array(a, b, c, d, e, f) AS point", "2.0D AS bound")
+        compared.append(neighbors.compared(neighbors.cells_within(near, pivots, sizes, False), cells, 6).count())
+    assert compared[1] < 10 * compared[0] and compared[1] < 0.2 * 8000 * 800

@@ -90,4 +90,19 @@ def test_shapiro_wilk_separates_normal_from_skewed(spark):
 def test_normality_test_runs_on_store_table(spark, data_root):
     got = profiling.normality_test(spark, f"{data_root}/sf0.01").toPandas()
     assert set(got["column"]) == set(profiling.MARKET_NUMERIC)
-    assert got["w"].between(0, 1).all() and got["p_value"].between(0, 1).all()
+    assert (got["method"] == "shapiro_wilk").all() and got["statistic"].between(0, 1).all() and got["p_value"].between(0, 1).all()
+
+
+def test_moment_test_rejects_its_share_of_normal_samples(spark):
+    rng = np.random.default_rng(9)
+    rows = pd.DataFrame({"k": np.repeat(np.arange(400), 500), "x": rng.normal(3, 2, 200000)})
+    rejected = [not r.normal for r in pr.moment_test(spark.createDataFrame(rows), ["x"], "k").collect()]
+    assert len(rejected) == 400 and 0.02 < np.mean(rejected) < 0.09
+    skewed = pd.DataFrame({"k": "a", "x": rng.exponential(1, 6000)})
+    found = pr.normality(spark.createDataFrame(pd.concat([skewed, pd.DataFrame({"k": "b", "x": rng.normal(0, 1, 300)})])), ["x"], "k").collect()
+    assert {(r.k, r.method, r.normal) for r in found} == {("a", "moments", False), ("b", "shapiro_wilk", True)}
+
+
+def test_describe_lists_columns_without_values(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
+    assert {(r["column"], r["count"], r["mean"]) for r in pr.describe(df).collect()} == {("a", 2, 1.5), ("b", 0, None)}
