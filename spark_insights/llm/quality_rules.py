@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs provably reject few good documents.
 
-Labelled good documents show how often a cutoff would reject one. A cutoff is used only if an exact
-binomial test shows that this rate is under the allowed one in its stratum, and the test's level is
-divided by the number of cutoffs tried in all strata. Where labels are few, no cutoff passes and all documents stay.
+Half of the labelled good documents propose sets of cutoffs. A set is used only if an exact binomial test on the other half shows that
+all its rules together reject less than the allowed rate in its stratum; the test's level is divided by the number
+of sets tried in all strata. Where labels are few, no set passes and all documents stay.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ RULES = {
     "repeats": ("n_repeat_words / n_words", [0.05, 0.1, 0.15, 0.2, 0.25]),
     "long_words": ("word_chars / n_words", [8.0, 10.0, 12.0, 15.0, 20.0, 30.0]),
 }
+#: Shares of the allowed rate that the rules of a proposed set may reject between them.
+BUDGETS = [2.0, 1.0, 0.5, 0.25, 0.0]
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
@@ -82,27 +85,39 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
 
 
 def safe_cutoffs(good: DataFrame, allowed: float, error: float) -> DataFrame:
-    """The strictest safe cutoff of each stratum and rule, from good documents with ``stratum`` and the rules' values.
+    """Cutoffs of all rules for each stratum, from good documents with ``id``, ``stratum`` and the rules' values.
 
-    With probability 1 - ``error``, no cutoff in the result rejects more than ``allowed`` of the
-    good documents of its stratum. Rules without a safe cutoff have no row.
+    Half of the documents propose sets of cutoffs, from strict to lenient. The other half tests how often the rules of a set reject a good document
+    between them. With probability 1 - ``error``, no set in the result rejects more than ``allowed`` of the good documents of its stratum. Strata without a
+    safe set have no row, and a rule without a cutoff in its set is null.
     """
     def reached(rule: str, cutoffs: list[float]) -> Column:
         return F.size(F.filter(F.array(*map(F.lit, cutoffs)), lambda cutoff: cutoff <= F.col(rule)))
 
-    values = good.select("stratum", F.explode(F.array(*(
+    proposing = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    values = good.filter(proposing).select("stratum", F.explode(F.array(*(
         F.struct(F.lit(rule).alias("rule"), reached(rule, cutoffs).alias("passed"))
         for rule, (_, cutoffs) in RULES.items()))).alias("v")).groupBy("stratum", "v.rule", "v.passed").count()
     steps = F.create_map(*(x for rule, (_, cutoffs) in RULES.items() for x in (F.lit(rule), F.array(*map(F.lit, cutoffs)))))
     per_rule = values.groupBy("stratum", "rule").agg(
         F.sum("count").alias("n"), F.collect_list(F.struct("passed", "count")).alias("by_passed"))  # one entry per cutoff
-    tried = per_rule.select("stratum", "rule", "n", "by_passed", F.posexplode(steps[F.col("rule")]).alias("i", "cutoff")).select(
-        "stratum", "rule", "cutoff", "n",
-        F.aggregate(F.filter("by_passed", lambda x: x["passed"] > F.col("i")), F.lit(0).cast("long"), lambda a, x: a + x["count"]).alias("rejected"))
-    tests = F.count("*").over(Window.partitionBy(F.lit(0)))  # a row per stratum, rule and cutoff
-    return (tried.withColumn("tests", tests)
-            .filter(binomial_tail(F.col("rejected").cast("double"), F.col("n").cast("double"), allowed) <= error / F.col("tests"))
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    rates = per_rule.select("stratum", "rule", "n", "by_passed", F.posexplode(steps[F.col("rule")]).alias("i", "cutoff")).select(
+        "stratum", "rule", "cutoff",
+        (F.aggregate(F.filter("by_passed", lambda x: x["passed"] > F.col("i")), F.lit(0).cast("long"), lambda a, x: a + x["count"]) / F.col("n")).alias("rate"))
+    budget = F.explode(F.array(*(F.lit(allowed * share / len(RULES)) for share in BUDGETS)))
+    sets = rates.withColumn("budget", budget).groupBy(F.col("stratum").alias("of"), "budget").agg(*(
+        F.min(F.when((F.col("rule") == rule) & (F.col("rate") <= F.col("budget")), F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in RULES))
+
+    tested = good.filter(~proposing).join(sets, F.col("stratum").eqNullSafe(F.col("of"))).groupBy("of", "budget", *(f"{rule}_cutoff" for rule in RULES)).agg(
+        F.count("*").cast("double").alias("n"), F.count_if(suspect()).cast("double").alias("rejected"))
+    tests = F.count("*").over(Window.partitionBy(F.lit(0)))  # a row per stratum and set
+    safe = tested.withColumn("tests", tests).filter(binomial_tail(F.col("rejected"), F.col("n"), allowed) <= error / F.col("tests"))
+    return safe.groupBy("of").agg(F.max(F.struct("budget", *(f"{rule}_cutoff" for rule in RULES))).alias("best")).select("of", "best.*").drop("budget")
+
+
+def suspect() -> Column:
+    """Whether any rule's value reaches its cutoff."""
+    return reduce(lambda a, b: a | b, (F.coalesce(F.col(rule) >= F.col(f"{rule}_cutoff"), F.lit(False)) for rule in RULES))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, text: str = "text", row_id: str = "doc_id", stratum: str = "lang",
@@ -123,14 +138,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, text: str = "text",
     judged = counted.withColumns(values)
     good = labels.filter("quality = 1").select(F.col(row_id).alias("id")).distinct()
     cutoffs = safe_cutoffs(judged.filter(~F.col("base_failed")).join(good, "id"), allowed, error)
-    by_stratum = cutoffs.groupBy(F.col("stratum").alias("of")).agg(*(
-        F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in RULES))
-    suspect = F.lit(False)
-    for rule in RULES:
-        suspect = suspect | F.coalesce(F.col(rule) >= F.col(f"{rule}_cutoff"), F.lit(False))
-    return judged.join(by_stratum, F.col("stratum").eqNullSafe(F.col("of")), "left").select(
+    return judged.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left").select(
         "row", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~suspect).alias("kept"))
+        (~F.col("base_failed") & ~suspect()).alias("kept"))
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
