@@ -23,6 +23,8 @@ from spark_insights.llm.repeats import doubled, key_of, mix, word_hashes
 TREES, FULL_DEPTH = 12, 8
 #: Texts of one node that a task compares at once; larger nodes are compared block by block.
 BLOCK = 1000
+#: Shingles that a task gathers before it passes them on.
+SHIPPED_BYTES = 32 << 20
 
 
 def match_depth(threshold: float, recall: float) -> int:
@@ -159,19 +161,26 @@ def join_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every text's shingles, once for each pair of blocks that its own block belongs to."""
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for row, (digest, places, content) in enumerate(zip(*(batch.column(i).to_pylist() for i in (0, 3, 4)))):
                 data = shingle_set(content, words).tobytes()
                 for p in places:
                     own = int.from_bytes(digest[:4], "little") % p["blocks"]
-                    rows += [(row, p["tree"], p["node"], min(own, b), max(own, b), own, data) for b in range(p["blocks"])]
+                    for other in range(p["blocks"]):
+                        rows.append((row, p["tree"], p["node"], min(own, other), max(own, other), own, data))
+                        size += len(data)
+                        if size >= SHIPPED_BYTES:
+                            yield packed(rows, batch)
+                            rows, size = [], 0
             if rows:
-                of, *columns = zip(*rows)
-                of = pa.array(of, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(x, t) for x, t in zip(columns, [pa.int32(), pa.int64(), *[pa.int32()] * 3, pa.binary()])),
-                     *(batch.column(i).take(of) for i in range(3))],
-                    names=["tree", "node", "low", "high", "own", "shingles", "set", "copies", "nodes"])
+                yield packed(rows, batch)
+
+    def packed(rows: list[tuple], batch: pa.RecordBatch) -> pa.RecordBatch:
+        of, *columns = zip(*rows)
+        of = pa.array(of, pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(x, t) for x, t in zip(columns, [pa.int32(), pa.int64(), *[pa.int32()] * 3, pa.binary()])), *(batch.column(i).take(of) for i in range(3))],
+            names=["tree", "node", "low", "high", "own", "shingles", "set", "copies", "nodes"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links of each text within a group, and its smallest relative there."""
@@ -208,7 +217,8 @@ def join_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
                .select("set", F.coalesce("root", "set").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     members = stage(sketches.select("key", "set").join(classes, "set").select("key", "root", "n_links"), "class-members")
     heads = members.groupBy("root").agg(F.min(F.struct(F.col("key.id").isNull(), "key")).alias("head")).select("root", "head.key.*")
-    by_key = (members.join(heads.toDF("root", "class_id", "class_text"), "root").select("key", "class_id", "class_text", "n_links").distinct())
+    heads = stage(heads.toDF("root", "class_id", "class_text"), "class-heads")  # written, so that the join can split a large class
+    by_key = (members.join(heads, "root").select("key", "class_id", "class_text", "n_links").distinct())
     is_head = F.col("key.id").eqNullSafe(F.col("class_id")) & (F.col("key.text") == F.col("class_text"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return (docs.select(F.struct("*").alias("row"), key_of(F.col(row_id), whole).alias("key")).join(by_key, "key", "left")
