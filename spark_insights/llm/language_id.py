@@ -89,7 +89,7 @@ class WordScores(dict):
         keys = np.array([self._keys(codes_of([p]), len(p))[0, 0] for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.longest = keys[order], max(map(len, pieces), default=0)
-        self.chances = np.array([[model[k][p] for k in self.languages] for p in pieces]).reshape(len(pieces), -1)[order]
+        self.chances = np.array([[model[k][p] for k in self.languages] for p in pieces]).reshape(len(pieces), len(self.languages))[order]
         self.table = np.zeros((0, len(self.languages)))
 
     @staticmethod
@@ -159,7 +159,7 @@ def language_of(model: dict[str, dict[str, float]], text: Column) -> Column:
 def predicted_languages(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Language of every document; a quarter of them, chosen by their id's checksum, is held out from fitting."""
     docs = read_documents(spark, base_dir).select("doc_id", "text", "lang")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = fit_languages(docs.filter(~F.coalesce(held_out, F.lit(False))), read_pieces(tokenizer_dir))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = fit_languages(docs.filter(~held_out), read_pieces(tokenizer_dir))
     return (docs.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))

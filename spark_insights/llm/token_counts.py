@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.llm.common import read_documents, stage
 from spark_insights.llm.tokens import read_tokenizer, token_counter
-from spark_insights.session import path_exists, run_scratch
+from spark_insights.session import job_dir, path_exists
 
 CACHE_SCHEMA = "digest binary, version string, n_tokens long"
 
@@ -65,7 +65,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, cache: str,
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None,
                           limit: int = 1024) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens.
+
+    The cache stays under the session's checkpoint folder, so later runs encode only texts that are new.
+    """
     docs = read_documents(spark, base_dir).select("doc_id", "text")
-    counted = count_tokens(docs, read_tokenizer(tokenizer_dir, "byte_bpe_50k.json"), run_scratch(spark, "token-counts"))
+    counted = count_tokens(docs, read_tokenizer(tokenizer_dir, "byte_bpe_50k.json"), job_dir(spark, "token-count-cache"))
     return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -7,6 +7,7 @@ worker process; the text's result is put together from its pieces.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
@@ -80,16 +81,18 @@ def token_counter(tokenizer_json: str) -> Callable[[str], int]:
 def token_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from a text to its ids, 4 little-endian bytes each, under a lower-casing vocabulary that drops white space."""
     pieces = _bytes(tokenizer_json)
+    special = re.compile("|".join(re.escape(t["content"].lower()) for t in json.loads(tokenizer_json).get("added_tokens") or []) or r"(?!)")
 
     def encode(text: str) -> bytes:
-        if any(c in text for c in SEPARATORS):
-            cut = re.findall(f"[^{SPACES}]+", text.lower())
-        else:
-            cut = text.lower().split()
+        lowered = text.lower()
+        # Python lower-cases these two letters by their neighbours or into two, and the tokenizer looks for special strings before it
+        # lower-cases; such texts go to it whole
+        if "Σ" in text or "İ" in text or special.search(lowered):
+            return pieces.value(pieces.tokenizer.encode(text, add_special_tokens=False).ids)
+        cut = re.findall(f"[^{SPACES}]+", lowered) if any(c in text for c in SEPARATORS) else lowered.split()
         return b"".join(map(pieces.__getitem__, cut))
 
-    # Python lower-cases these two letters by their neighbours or into two; such texts go to the tokenizer whole
-    return lambda text: pieces.value(pieces.tokenizer.encode(text, add_special_tokens=False).ids) if "Σ" in text or "İ" in text else encode(text)
+    return encode
 
 
 def read_tokenizer(folder: str | None, name: str) -> str:

@@ -109,9 +109,10 @@ def gather_balls(vectors: DataFrame, items: int, threshold: float) -> DataFrame:
     balls = vectors.select("key", "unit", "codes", F.col("key").alias("pivot"), F.col("unit").alias("center"), F.lit(0.0).alias("radius"))
     for turn in range(BALL_ROUNDS):
         bucket = F.shiftright(F.col("codes")[turn], 63 - bits)
-        offers = (balls.groupBy(bucket.alias("bucket"), "pivot").agg(F.count("*").alias("n"), F.first("center").alias("center"))
-                  .groupBy("bucket").agg(F.sum("n").alias("rows"), F.max(F.struct("n", (-F.col("pivot")).alias("minus"), "center")).alias("most"))
-                  .filter("rows > 1").select("bucket", (-F.col("most.minus")).alias("offered"), F.col("most.center").alias("offer")))
+        # written, so that the join below can split a bucket with very many vectors
+        offers = stage(balls.groupBy(bucket.alias("bucket"), "pivot").agg(F.count("*").alias("n"), F.first("center").alias("center"))
+                       .groupBy("bucket").agg(F.sum("n").alias("rows"), F.max(F.struct("n", (-F.col("pivot")).alias("minus"), "center")).alias("most"))
+                       .filter("rows > 1").select("bucket", (-F.col("most.minus")).alias("offered"), F.col("most.center").alias("offer")), "pivot-offers")
         balls = stage(balls.join(offers, bucket == offers.bucket, "left").drop("bucket").mapInArrow(move, schema), "balls")
     return balls
 
@@ -233,16 +234,18 @@ def link_similar_vectors(rows: DataFrame, threshold: float = 0.9, recall: float
     single = stage(_compare_members(sized, found.filter("links IS NULL").select("pivot", "other"), threshold), "vector-links")
     roots = components(found.filter("links IS NOT NULL").select(F.col("pivot").alias("a"), F.col("other").alias("b"))
                        .unionByName(single.select(F.col("pivot").alias("a"), F.col("other").alias("b"))))
-    by_ball = (balls.select("pivot", "n").join(found.groupBy("pivot").agg(F.sum("links").alias("links")), "pivot", "left")
+    # both tables are written before their joins, so that those can split a pivot or component with very many vectors
+    by_ball = stage(balls.select("pivot", "n").join(found.groupBy("pivot").agg(F.sum("links").alias("links")), "pivot", "left")
                .join(roots.select(F.col("node").alias("pivot"), "root"), "pivot", "left")
-               .select("pivot", F.coalesce("root", "pivot").alias("root"), (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
+               .select("pivot", F.coalesce("root", "pivot").alias("root"), (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("links")), "links-by-ball")
     by_key = (members.select("key", "pivot").join(by_ball, "pivot")
               .join(single.groupBy("key").agg(F.sum("links").alias("more")), "key", "left")
               .select("key", "root", (F.col("links") + F.coalesce("more", F.lit(0))).alias("n_links")))
     linked = stage(rows.select("key", "id").join(by_key, "key", "left")
                    .select("key", "id", F.coalesce("root", -1 - F.col("key")).alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "links-by-vector")
-    heads = linked.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("head"))
-    placed = linked.join(heads.select("root", F.col("head.id").alias("component_id"), F.col("head.key").alias("head")), "root")
+    heads = stage(linked.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("head")).select(
+        "root", F.col("head.id").alias("component_id"), F.col("head.key").alias("head")), "component-heads")
+    placed = linked.join(heads, "root")
     return rows.join(placed.select("key", "n_links", "component_id", (F.col("head") == F.col("key")).alias("first_of_component")), "key").select(
         "row", "n_links", "component_id", "first_of_component")
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from spark_insights.llm import (decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules,
                                 sharding, substring_dedup, suffix_dedup, token_counts, tokens)
+from spark_insights.session import job_dir
 
 
 def rows_of(df, *columns):
@@ -186,6 +187,42 @@ def test_cutoffs_spare_good_documents(spark):
     assert all(r.kept == (r.doc_id is not None and r.doc_id % 10 != 0) for r in judged)
 
 
+def test_all_rules_together_spare_good_documents(spark):
+    # made-up good documents in which each rule's value is high for a few others, just under the limit of a single rule
+    rows = spark.range(40000).select("id", F.lit("en").alias("stratum"), *(
+        F.when(F.col("id") % 250 == 10 * i + F.pmod(F.xxhash64("id"), F.lit(2)), 100.0).otherwise(0.0).alias(rule) for i, rule in enumerate(quality_rules.RULES)))
+    cutoffs = quality_rules.safe_cutoffs(rows, 0.005, 0.05)
+    rejected = rows.join(cutoffs, F.col("stratum") == F.col("of")).filter(quality_rules.suspect()).count()
+    assert rejected <= 0.005 * 40000
+
+
+def test_no_labelled_text_gives_no_language(spark, odd_docs, tokenizer_dir):
+    for docs in (odd_docs.limit(0), odd_docs.withColumn("lang", F.lit(None).cast("string"))):
+        model = language_id.fit_languages(docs, language_id.read_pieces(tokenizer_dir))
+        assert {(r.f.lang, r.f.score) for r in odd_docs.select(language_id.language_of(model, F.col("text")).alias("f")).collect()} == {("und", 0.0)}
+
+
+def test_second_token_count_encodes_nothing(spark, odd_docs, tmp_path, tokenizer_dir):
+    odd_docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = [token_counts.document_token_counts(spark, str(tmp_path), tokenizer_dir).count() for _ in range(2)]
+    cache = spark.read.parquet(job_dir(spark, "token-count-cache"))
+    assert counts == [odd_docs.count()] * 2 and cache.count() == cache.distinct().count() == odd_docs.fillna("", ["text"]).select("text").distinct().count()
+
+
+def test_many_near_copies_of_a_long_text(spark):
+    # made-up texts of 600 words, each with one word of its own
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(599)), lambda i: F.when(i == F.col("id") % 600, F.concat(F.lit("own"), "id")).otherwise(F.concat(F.lit("word"), i))))
+    found = near_duplicates.join_near_duplicates(spark.range(8000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert found.agg(F.min("n_links"), F.max("n_links"), F.count_distinct("class_id"), F.count_if("first_of_class")).first() == (7999, 7999, 1, 1)
+
+
+def test_recall_at_the_threshold(spark):
+    # made-up pairs with 96 words in common and 11 of their own, a similarity of 0.807
+    rows = [(2 * i + side, " ".join([f"w{i}x{j}" for j in range(96)] + [f"{'ab'[side]}{i}x{j}" for j in range(11)])) for i in range(3000) for side in (0, 1)]
+    found = near_duplicates.join_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("n_links = 1").count() >= 0.985 * len(rows)
+
+
 def test_shards_are_even_and_gapless(odd_docs):
     found = sharding.shuffle_into_shards(odd_docs, shards=4).select("shard", "slot").toPandas()
     sizes = found.groupby("shard").size()
@@ -226,7 +263,7 @@ def test_fast_encoding_equals_the_tokenizer_library():
     bare, spaced = (tokens.read_tokenizer(None, name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
     rng, signs = random.Random(1), "aAéÉ .,'_1２\x1c\x1d\u0301ßİΣςſµªº\n\t\xa0ʼnıſ-<|>"
     # made-up strings of letters, signs and control characters that tokenizers treat differently
-    texts = ["", " \n", "é" * 300 + ".", "<|endoftext|> a", "東京。京都, ok."] + [
+    texts = ["", " \n", "a <|ENDOFTEXT|> b", "<|EndOfText|>", "é" * 300 + ".", "<|endoftext|> a", "東京。京都, ok."] + [
         "".join(rng.choice(signs) for _ in range(rng.randrange(1, 25))) for _ in range(3000)]
     encode, count = tokens.token_encoder(bare), tokens.token_counter(spaced)
     for text, ids, other in zip(texts, *(Tokenizer.from_str(x).encode_batch(texts, add_special_tokens=False) for x in (bare, spaced))):
