@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import elapsed_days, month_start
-from .ranks import null_safe_join
+from .ranks import materialize, null_safe_join
 from .relational import first_non_null_by_time
 
 ALL_USERS = "All users"
@@ -34,6 +34,7 @@ def user_profiles(visits: DataFrame, purchases: DataFrame, costs: DataFrame) ->
                  .withColumn("month", month_start("first_ts")))
     payers = purchases.select("user_id").distinct().withColumn("payer", F.lit(True))
     prof = prof.join(payers, "user_id", "left").withColumn("payer", F.coalesce("payer", F.lit(False)))
+    prof = materialize(prof, "user-profiles")  # read twice here and often by the caller; the visits are aggregated once
     alloc = allocate_cost(prof, costs).select("dt", "channel", "cost_per_user")
     prof = prof.join(alloc, ["dt", "channel"], "left")
     return prof.select("user_id", "first_ts", "channel", "device", "region", "dt", "month", "payer",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .ranks import percentile_columns, smallest_per_group, null_safe_join
-from .relational import share_of_total
+from .relational import share_of_total, top_per_group
 
 METRICS = ["retention_1", "retention_7", "mean", "median", "p75", "p95"]
 
@@ -48,12 +48,10 @@ def sample_per_group(df: DataFrame, by: str, n: int, seed: int, position_cols=("
     """Exactly ``min(n, rows)`` rows per group without replacement, chosen by a seeded hash.
 
     ``position_cols`` identify each stored row, so identical copies remain
-    distinct candidates. Selection is a distributed k-smallest, not a sort
-    of each group in one task.
+    distinct candidates. Each task passes on n rows of a group at most.
     """
     keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in position_cols]))
-    picked = smallest_per_group(keyed, "_h", n, by=[by], tiebreak=list(position_cols))
-    return picked.drop("_h")
+    return top_per_group(keyed, [by], ["_h", *position_cols], n).drop("_h", "place")
 
 
 def poisson_weights(count: Column, key: Column, seed: int, first: int, replicates: int) -> Column:

@@ -11,9 +11,11 @@ from __future__ import annotations
 import math
 import time
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -21,11 +23,13 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Str
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .ranks import materialize, row_positions
+
 
 def _idx(c):
     return f"{c}__idx"
@@ -115,7 +119,6 @@ def rmse(pred: DataFrame, label: str) -> float:
 
 def kfold(df: DataFrame, folds: int, seed: int, row_id: str, by: str | None = None) -> DataFrame:
     """``fold`` 0..folds-1 from a seeded hash order (within ``by`` for stratified folds)."""
-    from .ranks import row_positions
     keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(row_id)))
     pos = row_positions(keyed, "_h", [by] if by else [], tiebreak=[row_id], out="_pos")
     return pos.withColumn("fold", ((F.col("_pos") - 1) % folds).cast("int")).drop("_h", "_pos")
@@ -130,6 +133,45 @@ def cv_score(pipeline: Pipeline, data: DataFrame, folds: int, score) -> list[flo
     return out
 
 
+def cv_scores(pipelines: list[Pipeline], data: DataFrame, folds: int, score) -> list[list[float]]:
+    """Scores of each pipeline on each held-out fold.
+
+    Preparation is fitted on a fold's training rows and its features are written once for all pipelines that prepare alike; only their last
+    stages are fitted one by one, several at a time.
+    """
+    def preparation(pipeline: Pipeline) -> tuple:
+        return tuple((type(s).__name__, *s.getOrDefault("inputCols" if s.hasParam("inputCols") and s.isDefined("inputCols") else "inputCol"))
+                     for s in pipeline.getStages()[:-1])
+
+    kinds: dict[tuple, list[int]] = {}
+    for i, pipeline in enumerate(pipelines):
+        kinds.setdefault(preparation(pipeline), []).append(i)
+    scores = [[0.0] * folds for _ in pipelines]
+    for members in kinds.values():
+        stages = pipelines[members[0]].getStages()[:-1]
+        for f in range(folds):
+            ready = Pipeline(stages=stages).fit(data.where(F.col("fold") != f)).transform(data)
+            label = pipelines[members[0]].getStages()[-1].getLabelCol()
+            ready = materialize(ready.select(label, "fold", "features"), "fold-features")
+
+            def fit_one(i: int, ready=ready, f=f) -> None:
+                model = pipelines[i].getStages()[-1].fit(ready.where(F.col("fold") != f))
+                scores[i][f] = float(score(model.transform(ready.where(F.col("fold") == f))))
+
+            with ThreadPool(4) as pool:
+                pool.map(inheritable_thread_target(data.sparkSession)(fit_one), members, chunksize=1)
+    return scores
+
+
+def best_of_grid(pipeline: Pipeline, grid: list[dict], data: DataFrame, folds: int, score, largest: bool) -> tuple[Pipeline, dict]:
+    """The pipeline with the parameters of its last stage that have the best mean score over the folds, and these parameters."""
+    *stages, last = pipeline.getStages()
+    pipelines = [Pipeline(stages=[*stages, last.copy(params)]) for params in grid]
+    means = [sum(s) / folds for s in cv_scores(pipelines, data, folds, score)]
+    best = (max if largest else min)(range(len(grid)), key=lambda i: means[i])
+    return pipelines[best], {p.name: v for p, v in grid[best].items()}
+
+
 def timed_fit(pipeline: Pipeline, train: DataFrame):
     start = time.perf_counter()
     model = pipeline.fit(train)
@@ -190,7 +232,7 @@ def fit_calibrated_svc(rows: DataFrame, label: str, c: float = 1.0) -> PipelineM
     """
     def svc(part: DataFrame):
         return LinearSVC(featuresCol="features", labelCol=label, rawPredictionCol="margin", predictionCol="side", regParam=1.0 / (c * max(part.count(), 1)),
-                         standardization=False, maxIter=100).fit(part)
+                         standardization=False, maxIter=50, tol=1e-4).fit(part)
 
     folds = [r.fold for r in rows.select("fold").distinct().collect()]
     unseen = reduce(DataFrame.unionByName, [svc(rows.where(F.col("fold") != f)).transform(rows.where(F.col("fold") == f)).select(label, "margin") for f in folds])
@@ -208,11 +250,6 @@ def auc(pred: DataFrame, label: str) -> float:
                                          metricName="areaUnderROC").evaluate(pred)
 
 
-def cross_validator(pipeline: Pipeline, grid, evaluator, folds: int, seed: int) -> CrossValidator:
-    return CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                          seed=seed, parallelism=2)
-
-
 def grid_for(stage, **values):
     b = ParamGridBuilder()
     for name, vals in values.items():

@@ -12,7 +12,6 @@ import json
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,15 +88,10 @@ def _fit_regressor(spark, base_dir, family, grid=None, folds: int = 3, **params)
     pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, **params)
     chosen = dict(params)
     if grid:
-        est = pipe.getStages()[-1]
-        maps = ln.grid_for(est, **grid)
-        cv = ln.cross_validator(pipe, maps, RegressionEvaluator(labelCol=CAR_LABEL, metricName="rmse"), folds, SEED)
-        cv_model, fit_s = ln.timed_fit(cv, train)
-        model = cv_model.bestModel
-        best = maps[min(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])]
-        chosen.update({p.name: v for p, v in best.items()})
-    else:
-        model, fit_s = ln.timed_fit(pipe, train)
+        maps = ln.grid_for(pipe.getStages()[-1], **grid)
+        pipe, best = ln.best_of_grid(pipe, maps, ln.kfold(train, folds, SEED, "row_id"), folds, lambda p: ln.rmse(p, CAR_LABEL), largest=False)
+        chosen.update(best)
+    model, fit_s = ln.timed_fit(pipe, train)
     pred, pred_s = ln.timed_predict(model, test, CAR_LABEL)
     return _summary(spark, [(family, json.dumps(chosen, sort_keys=True), n_train, n_test,
                              ln.rmse(pred, CAR_LABEL), fit_s, pred_s)])
@@ -182,14 +176,11 @@ def search_models(spark: SparkSession, base_dir: str, folds: int = 3) -> DataFra
     n_train = train.count()
     bins = ln.max_categories(train, CAR_CATS)
     data = ln.kfold(train, folds, SEED, "row_id").persist(StorageLevel.MEMORY_AND_DISK)
-    scored = []
     y_std = _label_std(train)
-    for family, scale, params in SEARCH_GRID:
-        extra = {"y_std": y_std} if family == "ridge" else {}
-        pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale,
-                                      **params, **extra)
-        errs = ln.cv_score(pipe, data, folds, lambda p: ln.rmse(p, CAR_LABEL))
-        scored.append((family, scale, params, (sum(e * e for e in errs) / len(errs)) ** 0.5))
+    pipes = [ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale, **params,
+                                    **({"y_std": y_std} if family == "ridge" else {})) for family, scale, params in SEARCH_GRID]
+    errors = ln.cv_scores(pipes, data, folds, lambda p: ln.rmse(p, CAR_LABEL))
+    scored = [(*point, (sum(e * e for e in errs) / folds) ** 0.5) for point, errs in zip(SEARCH_GRID, errors)]
     best = min(range(len(scored)), key=lambda i: (scored[i][3], i))
     fam, scale, params, _ = scored[best]
     model = ln.regression_pipeline(fam, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, scale=scale, **params,
@@ -215,11 +206,9 @@ def car_price_model_job(spark: SparkSession, base_dir: str, output_dir: str | No
     n_train = train.count()
     bins = ln.max_categories(train, CAR_CATS)
     data = ln.kfold(train, 5, SEED, "row_id").persist(StorageLevel.MEMORY_AND_DISK)
-    cv = {}
-    for family, params in CAR_FAMILIES.items():
-        pipe = ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, **params)
-        errs = ln.cv_score(pipe, data, 5, lambda p: ln.rmse(p, CAR_LABEL))
-        cv[family] = (sum(e * e for e in errs) / len(errs)) ** 0.5
+    pipes = [ln.regression_pipeline(family, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins, **params) for family, params in CAR_FAMILIES.items()]
+    errors = ln.cv_scores(pipes, data, 5, lambda p: ln.rmse(p, CAR_LABEL))
+    cv = {family: (sum(e * e for e in errs) / 5) ** 0.5 for family, errs in zip(CAR_FAMILIES, errors)}
     data.unpersist()
     best = min(cv, key=lambda f: (cv[f], f))
     model = ln.regression_pipeline(best, CAR_CATS, CAR_NUMS, CAR_LABEL, n_train, bins,
@@ -295,13 +284,9 @@ def _fit_classifier(spark, base_dir, family, grid=None, folds: int = 5, **params
         pipe = ln.classifier_pipeline(family, STORE_CATS, STORE_NUMS, STORE_LABEL, n_train, **params)
         if grid:
             maps = ln.grid_for(pipe.getStages()[-1], **grid)
-            cv = ln.cross_validator(pipe, maps, BinaryClassificationEvaluator(labelCol=STORE_LABEL), folds, SEED)
-            cv_model, fit_s = ln.timed_fit(cv, train)
-            model = cv_model.bestModel
-            best = maps[max(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])]
-            chosen.update({p.name: v for p, v in best.items()})
-        else:
-            model, fit_s = ln.timed_fit(pipe, train)
+            pipe, best = ln.best_of_grid(pipe, maps, ln.kfold(train, folds, SEED, "id", by="activity"), folds, lambda p: ln.auc(p, STORE_LABEL), largest=True)
+            chosen.update(best)
+        model, fit_s = ln.timed_fit(pipe, train)
     pred, pred_s = ln.timed_predict(model, test, STORE_LABEL)
     return spark.createDataFrame(
         [(family, json.dumps(chosen, sort_keys=True), n_train, n_test, ln.auc(pred, STORE_LABEL), fit_s, pred_s)],
@@ -397,11 +382,13 @@ def churn_model_job(spark: SparkSession, base_dir: str, output_dir: str | None =
     train, test = store_split(spark, base_dir)
     data = ln.kfold(train, folds, SEED, "id", by="activity").persist(StorageLevel.MEMORY_AND_DISK)
     n_fold_train = int(data.count() * (folds - 1) / folds)
-    results = []
-    for family, params in CHURN_SEARCH:
-        est = _churn_estimator(family, n_fold_train, params)
-        scores = ln.cv_score(est, data, folds, lambda p: ln.auc(p, STORE_LABEL))
-        results.append((family, params, sum(scores) / len(scores)))
+    plain = [i for i, (family, _) in enumerate(CHURN_SEARCH) if family != "kernel"]
+    scores = dict(zip(plain, ln.cv_scores([_churn_estimator(CHURN_SEARCH[i][0], n_fold_train, CHURN_SEARCH[i][1]) for i in plain], data, folds,
+                                          lambda p: ln.auc(p, STORE_LABEL))))
+    for i, (family, params) in enumerate(CHURN_SEARCH):
+        if i not in scores:
+            scores[i] = ln.cv_score(_churn_estimator(family, n_fold_train, params), data, folds, lambda p: ln.auc(p, STORE_LABEL))
+    results = [(*point, sum(scores[i]) / folds) for i, point in enumerate(CHURN_SEARCH)]
     data.unpersist()
     best = max(range(len(results)), key=lambda i: (results[i][2], -i))
     family, params, _ = results[best]
