@@ -211,10 +211,11 @@ def join_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
                   .repartition(*groups).sortWithinPartitions(*groups)
                   .mapInArrow(verify, "a binary, b binary, links long"), "links")
     roots = components(links.select("a", "b"))
-    classes = (kinds.select("set", "copies")
+    # written first, so that the join with all rows can split a text with very many copies
+    classes = stage(kinds.select("set", "copies")
                .join(links.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("links")), "set", "left")
                .join(roots.withColumnRenamed("node", "set"), "set", "left")
-               .select("set", F.coalesce("root", "set").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+               .select("set", F.coalesce("root", "set").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "text-classes")
     members = stage(sketches.select("key", "set").join(classes, "set").select("key", "root", "n_links"), "class-members")
     heads = members.groupBy("root").agg(F.min(F.struct(F.col("key.id").isNull(), "key")).alias("head")).select("root", "head.key.*")
     heads = stage(heads.toDF("root", "class_id", "class_text"), "class-heads")  # written, so that the join can split a large class
