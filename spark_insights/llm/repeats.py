@@ -128,7 +128,8 @@ def repeated_spans(texts: DataFrame, unit: Unit, compare: Callable[[DataFrame],
         pa.field("pick", pa.int64()), pa.field("whole", pa.int64()), pa.field("first", pa.int32()),
         pa.field("last", pa.int32()), pa.field("twice", pa.bool_())]), "runs")
     picks = runs.groupBy("pick").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).filter("n > 1")
-    shared = stage(runs.join(picks.select("pick"), "pick"), "shared-runs")
+    # written first, so that the join can split a pick that very many runs have
+    shared = stage(runs.join(stage(picks.select("pick"), "repeated-picks"), "pick"), "shared-runs")
 
     kinds = stage(shared.groupBy("pick", "whole").agg(
         F.count("*").alias("copies"), F.max("twice").alias("twice"),
