@@ -40,7 +40,7 @@ def test_upsert_takes_late_rows_and_rewrites_only_their_buckets(spark, tmp_path)
 
     def merge(data):
         source = spark.createDataFrame(data, "id long, day string, amount int").withColumn("day", F.col("day").cast("date"))
-        got = upsert_batches(spark, source, str(tmp_path / "table"), "id", "day", [F.col("day"), F.col("amount")])
+        got = upsert_batches(spark, source, str(tmp_path / "table"), "id", "day", [F.col("day"), F.col("amount")], rows_per_bucket=4)
         assert got.schema.simpleString() == f"struct<{schema.replace(', ', ',').replace(' ', ':').replace('long', 'bigint')}>"
         return {r["id"]: r["amount"] for r in got.collect()}, {p.name for p in (tmp_path / "table").glob("data-*")}
 
@@ -64,3 +64,19 @@ def test_upsert_takes_corrected_and_replaced_rows(spark, tmp_path):
     assert merge((1, "a", 10), (2, "a", 5), (1, "b", 30)) == {1: 30, 2: 5}  # corrected to less
     assert merge((1, "a", 10), (2, "a", 5), (3, "b", 7)) == {1: 10, 2: 5, 3: 7}  # replaced: the older row of 1 wins again
     assert merge((1, "a", 10), (4, "a", 5), (3, "b", 7)) == {1: 10, 4: 5, 3: 7}  # nothing is left of 2
+
+
+def test_upsert_of_one_day_reads_that_day_and_splits_a_grown_table(spark, tmp_path):
+    def merge(data, batches=None):
+        source = spark.createDataFrame(data, "id long, day string, amount int")
+        got = upsert_batches(spark, source, str(tmp_path / "table"), "id", "day", [F.col("day"), F.col("amount")], batches, rows_per_bucket=10)
+        return {r["id"]: r["amount"] for r in got.collect()}
+
+    def buckets():
+        return {p.name for p in (tmp_path / "table").glob("data-*/_bucket=*")}
+
+    assert merge([(i, "a", i) for i in range(10)]) == {i: i for i in range(10)} and len(buckets()) == 1
+    # rows of other days, here only made up to be noticed, aren't looked at
+    grown = merge([(i, "b", 2 * i) for i in range(5, 60)] + [(1, "c", -1)], ["b"])
+    assert grown == {i: i if i < 5 else 2 * i for i in range(60)} and len(buckets()) > 3
+    assert merge([(7, "b", 3)], ["b"]) == {**{i: i for i in range(5)}, 7: 3}  # of a day merged again, only its present rows stay
