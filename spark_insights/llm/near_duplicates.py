@@ -1,9 +1,8 @@
 """Join texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Signatures of minimum hashes are kept as a forest: each tree holds every text under a sequence of
-minima, and texts that share a prefix of it meet in one node. Short prefixes find more pairs and cost more, so the
-prefix is shortened from the full depth only until pairs at the threshold are found with the wanted recall.
-All pairs that meet are then verified on their whole shingle sets.
+Each of several trees holds every text under a sequence of minimum hashes, and texts that share a prefix of it meet in one
+node. Short prefixes find more pairs and cost more, so the length is the longest at which pairs at the threshold still meet with the
+wanted recall; it is the same for all texts. All pairs that meet are then verified on their whole shingle sets.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Remove word passages that occur anywhere else in the corpus.
 
-Windows grow level by level. Hashes of twice as many words come from two neighbours of the
-level before, and only windows repeated at a short length are looked at again at the next one.
+Hashes of twice as many words come from two neighbours of the level before. Of the short windows inside a long one, that with the
+smallest hash stands for it; only where such a short window occurs again are long ones compared.
 """
 
 from __future__ import annotations
