@@ -26,6 +26,8 @@ WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 #: Share of a piece's probability that a language gets without having seen the piece, and the probability of letters in no piece.
 UNSEEN, UNKNOWN = 0.1, 1e-9
 UNDETERMINED = "und"
+#: Chance, before reading it, that a text is noise: letters drawn at random from the language's alphabet.
+NOISE = 1e-3
 #: Word scores remembered within a task.
 MOST_WORDS = 200_000
 #: Texts whose new words are scored together.
@@ -80,6 +82,12 @@ def fit_languages(docs: DataFrame, vocabulary: bytes, text: str = "text", lang:
     return model
 
 
+def alphabet_size(chances: dict[str, float]) -> int:
+    """Number of different letters in the pieces that a language has been seen to use."""
+    unseen = min(chances.values())
+    return len(set("".join([p for p, chance in chances.items() if chance > unseen] or chances)))
+
+
 class WordScores(dict):
     """Row of each word in ``table``, which holds its log probability in every language."""
 
@@ -91,6 +99,7 @@ class WordScores(dict):
         self.keys, self.longest = keys[order], max(map(len, pieces), default=0)
         self.chances = np.array([[model[k][p] for k in self.languages] for p in pieces]).reshape(len(pieces), len(self.languages))[order]
         self.table = np.zeros((0, len(self.languages)))
+        self.letter = [-np.log(alphabet_size(model[k])) for k in self.languages]
 
     @staticmethod
     def _keys(codes: np.ndarray, length: int) -> np.ndarray:
@@ -120,7 +129,7 @@ class WordScores(dict):
         self.clear()
         self.table = np.zeros((0, len(self.languages)))
 
-    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
+    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float, bool]]:
         words = [WORD.findall(t.lower()) if t and any(map(str.isalpha, t)) else [] for t in texts]
         if len(self) > MOST_WORDS:
             self.forget()
@@ -130,27 +139,29 @@ class WordScores(dict):
             self.table = np.concatenate([self.table, *by_length])
         for found in words:
             if not found or not self.languages:
-                yield UNDETERMINED, 0.0
+                yield UNDETERMINED, 0.0, False
                 continue
             logs = self.table[np.fromiter(map(self.__getitem__, found), np.int64, len(found))].sum(axis=0)
             best = int(np.argmax(logs))
-            yield self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
+            noise = np.log(NOISE) + self.letter[best] * sum(map(len, found))
+            yield self.languages[best], float(1 / np.exp(logs - logs[best]).sum()), bool(logs[best] > noise)
 
 
 def language_of(model: dict[str, dict[str, float]], text: Column) -> Column:
-    """The most probable language of a text and its probability among the languages of the model.
+    """The most probable language of a text (``lang``), its probability among the languages of the model (``score``) and
+    whether the text is in that language at all (``fits``).
 
-    A text that is null or has no letter is ``und`` with probability 0, as is every text
-    under an empty model.
+    A text fits if its words are more probable in the language than as random letters; those in a language that the model doesn't know mostly
+    don't. A text that is null or has no letter is ``und`` with probability 0 and doesn't fit, as is every text under an empty model.
     """
     key = uuid.uuid4().hex
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fits boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = once_per_process(key, lambda: WordScores(model))
         for texts in batches:
             yield pd.DataFrame([found for i in range(0, len(texts), TEXTS_AT_ONCE)
-                                for found in scores.predict(texts.iloc[i:i + TEXTS_AT_ONCE].tolist())], columns=["lang", "score"])
+                                for found in scores.predict(texts.iloc[i:i + TEXTS_AT_ONCE].tolist())], columns=["lang", "score", "fits"])
         scores.forget()  # the worker may wait long for its next task
 
     return predict(text)

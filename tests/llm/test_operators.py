@@ -165,6 +165,18 @@ def test_languages_held_out(spark, tokenizer_dir):
     assert all(r.lang == r.f.lang and 0 <= r.f.score <= 1 for r in found)
 
 
+def test_noise_and_unknown_languages_do_not_fit(spark, data_root, tokenizer_dir):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = language_id.fit_languages(docs, language_id.read_pieces(tokenizer_dir))
+    pick = random.Random(8)
+    # made-up junk, and sentences in languages that the documents don't hold
+    others = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(3, 9))) for _ in range(30)),
+              "hyvää huomenta kaikille tänään on kaunis päivä ja aurinko paistaa taivaalta", "сегодня хорошая погода"]
+    rows = docs.select("text", F.lit(True).alias("known")).unionByName(spark.createDataFrame([(t, False) for t in others], "text string, known boolean"))
+    found = rows.select("known", F.col("text").rlike(r"\p{L}").alias("letters"), language_id.language_of(model, F.col("text")).alias("f"))
+    assert found.filter("letters AND f.fits != known").count() == 0 and found.filter("f.lang = 'und' AND f.fits").count() == 0
+
+
 def test_all_segmentations_are_summed():
     scores = language_id.WordScores({"a": {"x": 0.5, "xx": 0.25}})
     assert math.exp(scores.forward(["xx", "x"])[0, 0]) == pytest.approx(0.5 * 0.5 + 0.25)
