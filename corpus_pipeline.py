@@ -15,10 +15,10 @@ from spark_insights.session import run_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without letters and those whose most probable language is less likely than all others together."""
+    """Drop texts without letters, those in none of the labelled languages, and those whose most probable language is less likely than all others together."""
     model = language_id.fit_languages(docs, language_id.read_pieces(None))
     found = docs.select(F.struct("*").alias("row"), language_id.language_of(model, F.col("text")).alias("found"))
-    return found.filter((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= 0.5)).select("row.*")
+    return found.filter(F.col("found.fits") & (F.col("found.score") >= 0.5)).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
