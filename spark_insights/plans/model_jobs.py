@@ -401,32 +401,3 @@ def churn_model_job(spark: SparkSession, base_dir: str, output_dir: str | None =
                                    "model string, params string, cv_auc double, chosen boolean")
     write_table(chosen.coalesce(1), f"{out}/search_results")
     return spark.read.parquet(f"{out}/holdout_probabilities")
-
-
-def milk_yield_model_job(spark: SparkSession, base_dir: str, output_dir: str | None = None,
-                         threshold: float = 0.8) -> DataFrame:
-    """Two models and a selection rule, on the store customers.
-
-    A linear "yield" model predicts pages per visit and a logistic "taste"
-    model the probability that activity stays the same; customers in the
-    holdout whose predicted yield reaches the training median and whose
-    probability reaches the threshold are selected. Writes both models'
-    holdout scores and returns every holdout customer with the decision.
-    """
-    out = job_dir(spark, "milk_yield_model_job", output_dir)
-    train, test = store_split(spark, base_dir)
-    target = "pages_per_visit"
-    nums = [c for c in STORE_NUMS if c != target]
-    train = train.withColumn("_y", F.col(target).cast("double")).withColumn("_same", 1 - F.col(STORE_LABEL))
-    test = test.withColumn("_y", F.col(target).cast("double")).withColumn("_same", 1 - F.col(STORE_LABEL))
-    n = train.count()
-    yield_model = ln.regression_pipeline("linear", STORE_CATS, nums, "_y", n, 32).fit(train)
-    taste_model = ln.classifier_pipeline("logistic", STORE_CATS, nums, "_same", n).fit(train)
-    floor = train.agg(F.percentile_approx(F.col("_y"), 0.5, 10000)).first()[0]
-    y = yield_model.transform(test).select("id", F.col("prediction").alias("predicted_yield"), "_y")
-    t = ln.positive_probability(taste_model.transform(test), "p_same").select("id", "p_same")
-    scored = y.join(t, "id").withColumn("selected", (F.col("predicted_yield") >= F.lit(floor))
-                                        & (F.col("p_same") >= threshold))
-    write_table(scored, f"{out}/holdout_scores")
-    return spark.read.parquet(f"{out}/holdout_scores").select(
-        "id", "predicted_yield", F.col("_y").alias("actual_yield"), "p_same", "selected")

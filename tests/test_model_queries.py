@@ -57,11 +57,6 @@ def test_attributions_and_score_bands(spark, sf001):
     assert bands.groupby("feature")["rows"].sum().nunique() == 1 and bands["band"].between(0, 4).all()
 
 
-def test_yield_and_taste_selection(spark, sf001, tmp_path):
-    found = model_jobs.milk_yield_model_job(spark, sf001, str(tmp_path)).toPandas()
-    assert found["id"].is_unique and 0 < found["selected"].sum() < len(found) and (found.loc[found["selected"], "p_same"] >= 0.8).all()
-
-
 def test_approximate_players_and_percentiles(spark, sf001):
     events = pq.read_table(f"{sf001}/all_events.parquet", columns=["user_id", "event_time"]).to_pandas()
     exact = events.groupby(events["event_time"].dt.date)["user_id"].nunique()
