@@ -141,18 +141,20 @@ class WordScores(dict):
             if not found or not self.languages:
                 yield UNDETERMINED, 0.0, False
                 continue
-            logs = self.table[np.fromiter(map(self.__getitem__, found), np.int64, len(found))].sum(axis=0)
+            by_word = self.table[np.fromiter(map(self.__getitem__, found), np.int64, len(found))]
+            logs = by_word.sum(axis=0)
             best = int(np.argmax(logs))
-            noise = np.log(NOISE) + self.letter[best] * sum(map(len, found))
-            yield self.languages[best], float(1 / np.exp(logs - logs[best]).sum()), bool(logs[best] > noise)
+            noise = self.letter[best] * np.fromiter(map(len, found), np.int64, len(found))
+            fits = logs[best] > np.log(NOISE) + noise.sum() or np.mean(by_word[:, best] > noise) >= 0.5
+            yield self.languages[best], float(1 / np.exp(logs - logs[best]).sum()), bool(fits)
 
 
 def language_of(model: dict[str, dict[str, float]], text: Column) -> Column:
     """The most probable language of a text (``lang``), its probability among the languages of the model (``score``) and
     whether the text is in that language at all (``fits``).
 
-    A text fits if its words are more probable in the language than as random letters; those in a language that the model doesn't know mostly
-    don't. A text that is null or has no letter is ``und`` with probability 0 and doesn't fit, as is every text under an empty model.
+    A text fits if its words, all together or at least half of them one by one, are more probable in the language than as random letters, so a long code
+    in a short text does no harm. Texts in a language that the model doesn't know mostly don't fit. A text that is null or has no letter is ``und`` with probability 0 and doesn't fit, as is every text under an empty model.
     """
     key = uuid.uuid4().hex
 

@@ -172,7 +172,8 @@ def test_noise_and_unknown_languages_do_not_fit(spark, data_root, tokenizer_dir)
     # made-up junk, and sentences in languages that the documents don't hold
     others = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(3, 9))) for _ in range(30)),
               "hyvää huomenta kaikille tänään on kaunis päivä ja aurinko paistaa taivaalta", "сегодня хорошая погода"]
-    rows = docs.select("text", F.lit(True).alias("known")).unionByName(spark.createDataFrame([(t, False) for t in others], "text string, known boolean"))
+    coded = "On the erea KQZXJWVBHTPGYDFQBCZH to the and."  # made-up short text around a code
+    rows = docs.select("text", F.lit(True).alias("known")).unionByName(spark.createDataFrame([*((t, False) for t in others), (coded, True)], "text string, known boolean"))
     found = rows.select("known", F.col("text").rlike(r"\p{L}").alias("letters"), language_id.language_of(model, F.col("text")).alias("f"))
     assert found.filter("letters AND f.fits != known").count() == 0 and found.filter("f.lang = 'und' AND f.fits").count() == 0
 
