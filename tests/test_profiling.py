@@ -106,3 +106,18 @@ def test_moment_test_rejects_its_share_of_normal_samples(spark):
 def test_describe_lists_columns_without_values(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
     assert {(r["column"], r["count"], r["mean"]) for r in pr.describe(df).collect()} == {("a", 2, 1.5), ("b", 0, None)}
+
+
+def test_spearman_ranks_each_pair_over_common_rows_without_broadcast_ranks(spark):
+    rng = np.random.default_rng(8)
+    table = pd.DataFrame({"a": rng.integers(0, 9, 300), "b": rng.normal(size=300), "c": rng.integers(0, 4, 300)}).astype(float)
+    table["b"] += table["a"]
+    table = table.mask(rng.random(table.shape) < 0.2)
+    rows = spark.createDataFrame([[None if math.isnan(v) else v for v in r] for r in table.to_numpy().tolist()], "a double, b double, c double")
+    found = pr.spearman_matrix(rows)
+    for r in found.collect():
+        both = table[[r.a, r.b]].dropna() if r.a != r.b else pd.concat([table[r.a].dropna()] * 2, axis=1)
+        ranks = both.rank().to_numpy()
+        assert r.n == len(both) and r.rho == pytest.approx(np.corrcoef(ranks[:, 0], ranks[:, 1])[0, 1])
+    joins = [line for line in found._jdf.queryExecution().toString().splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if any(f"{key}#" in line for key in ("value", "x", "y"))]
