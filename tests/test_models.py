@@ -1,7 +1,10 @@
 """Splits, encoders and baselines checked against direct pandas computations."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from spark_insights.operators import neighbors
@@ -141,3 +144,15 @@ def test_neighbour_search_skips_most_rows(spark):
         near = query.where(f"id < {n - n // 3}").selectExpr("id", "array(a, b, c, d, e, f) AS point", "2.0D AS bound")
         compared.append(neighbors.compared(neighbors.cells_within(near, pivots, sizes, False), cells, 6).count())
     assert compared[1] < 10 * compared[0] and compared[1] < 0.2 * 8000 * 800
+
+
+def test_neighbour_search_takes_little_memory_when_all_cells_fit():
+    rng = np.random.default_rng(2)
+    pivots, points = rng.normal(size=(1000, 6)), rng.normal(size=(5000, 6))
+    batch = pa.RecordBatch.from_pydict({"id": range(5000), "point": points.tolist(), "bound": [1e6] * 5000})
+    sizes = pd.DataFrame({"cell": range(1000), "low": 0.0, "high": 1.0})
+    tracemalloc.start()
+    found = sum(part.num_rows for part in neighbors.fitting_cells([batch], pivots, sizes, False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 5000 * 999 and peak < 100e6
