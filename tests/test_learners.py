@@ -74,3 +74,26 @@ def test_support_vector_classifier_is_calibrated(spark):
     scored = learners.positive_probability(learners.fit_calibrated_svc(rows, "y").transform(rows)).select("y", "probability_pos").toPandas()
     for band in np.array_split(scored.sort_values("probability_pos"), 5):
         assert band["probability_pos"].mean() == pytest.approx(band["y"].mean(), abs=0.07)
+
+
+def test_trees_of_all_sizes_are_scored_from_one_fit(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(i % 3, str(rng.choice(["a", "b", "c"])), *map(float, rng.normal(size=3))) for i in range(600)], "fold int, k string, a double, b double, y double")
+    rows = rows.withColumn("y", F.expr("a * b + IF(k = 'b', 2, 0) + y / 5")).persist()
+    error = lambda p: learners.rmse(p, "y")
+    sizes = [("tree", {"depth": d}) for d in (2, 5, 9)] + [("forest", {"trees": t, "depth": d}) for t, d in ((8, 3), (12, 6))]
+    pipes = [learners.regression_pipeline(family, ["k"], ["a", "b"], "y", 400, 32, **params) for family, params in sizes]
+    alone = [learners.cv_score(p, rows, 3, error) for p in pipes]
+    fits = []
+    for kind in (learners.DecisionTreeRegressor, learners.RandomForestRegressor):
+        monkeypatch.setattr(kind, "_fit", lambda self, df, fit=kind._fit: fits.append(self) or fit(self, df))
+    found = learners.cv_scores(pipes, rows, 3, error)
+    assert len(fits) == 2 * 3
+    assert np.array(found[:3]) == pytest.approx(np.array(alone[:3]), rel=0.01)
+    assert np.array(found[3:]) == pytest.approx(np.array(alone[3:]), rel=0.2)  # other random trees of the same kind
+
+
+def test_training_rows_have_one_partition_per_core(spark):
+    for rows in (spark.range(1000, numPartitions=1), spark.range(1000, numPartitions=60)):
+        written = learners.training_rows(rows)
+        assert written.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and written.distinct().count() == 1000
