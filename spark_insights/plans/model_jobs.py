@@ -54,7 +54,7 @@ def car_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]
 
 def store_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per customer id (copies collapse), 'standart' read as 'standard', numeric label."""
-    df = read_table(spark, base_dir, "market").dropDuplicates(["id"])
+    df = materialize(read_table(spark, base_dir, "market").dropDuplicates(["id"]), "customers")
     return df.withColumns({
         "service": F.when(F.col("service") == "standart", "standard").otherwise(F.col("service")),
         STORE_LABEL: (F.col("activity") == "decreased").cast("double"),
@@ -264,7 +264,7 @@ class _KernelEstimator:
         mapped = ln.rff_map(F.col("features"), dims, self.components, 1.0 / dims, self.seed)
         fitted = copy(self)
         fitted.mapped = lambda df: prep.transform(df).withColumn("features", mapped)
-        rows = ln.training_rows(ln.kfold(fitted.mapped(train).select("id", STORE_LABEL, "features"), 3, self.seed, "id", by=STORE_LABEL), "kernel-features")
+        rows = ln.fitting_rows(ln.kfold(fitted.mapped(train).select("id", STORE_LABEL, "features"), 3, self.seed, "id", by=STORE_LABEL), "kernel-features")
         fitted.model = ln.fit_calibrated_svc(rows, STORE_LABEL, self.c)
         return fitted
 

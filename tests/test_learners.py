@@ -97,3 +97,23 @@ def test_training_rows_have_one_partition_per_core(spark):
     for rows in (spark.range(1000, numPartitions=1), spark.range(1000, numPartitions=60)):
         written = learners.training_rows(rows)
         assert written.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and written.distinct().count() == 1000
+
+
+def test_small_tables_are_fitted_by_few_tasks(spark):
+    for n, tasks in ((1000, 1), (3 * learners.ROWS_PER_TASK, 3)):
+        rows = learners.fitting_rows(spark.range(n), "rows")
+        assert rows.rdd.getNumPartitions() == tasks and rows.distinct().count() == n
+
+
+def test_deep_forests_are_grown_a_few_trees_at_a_time(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(Vectors.dense(x), float(x[0] * x[1])) for x in rng.normal(size=(600, 3))], ["features", "y"]).persist()
+    forest = learners.regressor("forest", "y", 600, 32, trees=8, depth=5)
+    whole = learners.rmse(forest.fit(rows).transform(rows), "y")
+    fits, fit = [], learners.RandomForestRegressor._fit
+    monkeypatch.setattr(learners.RandomForestRegressor, "_fit", lambda self, df: fits.append(self.getNumTrees()) or fit(self, df))
+    monkeypatch.setattr(learners, "LEAVES_AT_ONCE", 3 * 2 ** 5)
+    found = learners.forest_predictions(forest, rows, rows, [(2, 5), (8, 5), (8, 2)])
+    few, all_trees, shallow = [learners.rmse(found.withColumn("prediction", F.col("predictions")[i]), "y") for i in range(3)]
+    assert fits == [3, 3, 2]
+    assert all_trees == pytest.approx(whole, rel=0.2) and all_trees < min(few, shallow)
