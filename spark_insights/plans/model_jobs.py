@@ -43,7 +43,7 @@ def car_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]
 
     ``crawl_day`` counts the days since the first crawl among the training rows.
     """
-    clean = clean_autos(read_table(spark, base_dir, "autos"))
+    clean = materialize(clean_autos(read_table(spark, base_dir, "autos")), "clean-adverts")
     keyed = clean.withColumn("row_id", F.xxhash64(*[F.col(c) for c in clean.columns]))
     keyed = keyed.withColumn(CAR_LABEL, F.col(CAR_LABEL).cast("double"))
     split = md.seeded_split(keyed, "row_id", 0.25, SEED)
