@@ -93,6 +93,20 @@ def test_trees_of_all_sizes_are_scored_from_one_fit(spark, monkeypatch):
     assert np.array(found[3:]) == pytest.approx(np.array(alone[3:]), rel=0.2)  # other random trees of the same kind
 
 
+def test_classification_trees_of_all_depths_are_scored_from_one_fit(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(i % 3, str(rng.choice(["a", "b", "c"])), *map(float, rng.normal(size=3))) for i in range(900)], "fold int, k string, a double, b double, y double")
+    rows = rows.withColumn("y", F.expr("DOUBLE(a * b + IF(k = 'b', 1, 0) + y / 2 > 0.3)")).persist()
+    score = lambda p: learners.auc(p, "y")
+    pipes = [learners.classifier_pipeline("tree", ["k"], ["a", "b"], "y", 600, depth=d) for d in (1, 2, 4, 7, 10)]
+    alone = [learners.cv_score(p, rows, 3, score) for p in pipes]
+    fits, fit = [], learners.DecisionTreeClassifier._fit
+    monkeypatch.setattr(learners.DecisionTreeClassifier, "_fit", lambda self, df: fits.append(self) or fit(self, df))
+    found = learners.cv_scores(pipes, rows, 3, score)
+    assert len(fits) == 3
+    assert np.array(found) == pytest.approx(np.array(alone), abs=1e-6)
+
+
 def test_training_rows_have_one_partition_per_core(spark):
     for rows in (spark.range(1000, numPartitions=1), spark.range(1000, numPartitions=60)):
         written = learners.training_rows(rows)
