@@ -1,5 +1,7 @@
 """Feature preparation and the linear model against a closed-form solution."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -131,3 +133,23 @@ def test_deep_forests_are_grown_a_few_trees_at_a_time(spark, monkeypatch):
     few, all_trees, shallow = [learners.rmse(found.withColumn("prediction", F.col("predictions")[i]), "y") for i in range(3)]
     assert fits == [3, 3, 2]
     assert all_trees == pytest.approx(whole, rel=0.2) and all_trees < min(few, shallow)
+
+
+def test_a_forest_of_one_size_predicts_by_itself(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(Vectors.dense(x), float(x[0] * x[1])) for x in rng.normal(size=(300, 3))], ["features", "y"]).persist()
+    forest = learners.regressor("forest", "y", 300, 32, trees=6, depth=4)
+    monkeypatch.setattr(learners, "smaller_predictions", lambda *_: pytest.fail("the trees were taken apart"))
+    found = learners.forest_predictions(forest, rows, rows, [(6, 4)])
+    assert found.columns == ["features", "y", "predictions"]
+    assert learners.rmse(found.withColumn("prediction", F.col("predictions")[0]), "y") == pytest.approx(learners.rmse(forest.fit(rows).transform(rows), "y"))
+
+
+def test_forests_are_grown_beside_other_fits(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 2, float(i % 7), float(i % 5)) for i in range(200)], "fold int, a double, y double").persist()
+    pipes = [learners.regression_pipeline(family, [], ["a"], "y", 100, 32, **params) for family, params in (("linear", {}), ("forest", {"trees": 2, "depth": 2}))]
+    growing, met, predict, fit = threading.Event(), [], learners.forest_predictions, learners.LinearRegression._fit
+    monkeypatch.setattr(learners, "forest_predictions", lambda *a: growing.set() or predict(*a))
+    monkeypatch.setattr(learners.LinearRegression, "_fit", lambda self, df: met.append(growing.wait(20)) or fit(self, df))
+    assert np.isfinite(learners.cv_scores(pipes, rows, 2, lambda p: learners.rmse(p, "y"))).all()
+    assert met == [True, True]
